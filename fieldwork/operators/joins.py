@@ -1,0 +1,17 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows we ever ship to every executor as a broadcast side.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``small`` for broadcast only when it is proven small (counted, at most
+    ``limit`` rows); otherwise return it unchanged so Spark plans a shuffle join, which
+    adaptive execution may still turn into a broadcast from measured sizes."""
+    n = small.limit(limit + 1).count()
+    return F.broadcast(small) if n <= limit else small
