@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.operators import graph, spatial
+from fieldwork.operators.quality import write_clean_and_quarantine
 from fieldwork.operators.sampling import sample_exact
 from fieldwork.session import output_path
 from fieldwork.sources import read_table, write_csv, write_lines
@@ -186,18 +187,7 @@ def persons_validate_quarantine(spark: SparkSession, data_dir: str,
                           .when(F.col("_variants") > 1, F.lit("conflicting_id"))
                           .otherwise(F.lit("ok")))
               .select(*cols, "copies", "status"))
-    return _write_clean_and_quarantine(spark, status, "persons", out_dir)
-
-
-def _write_clean_and_quarantine(spark, status: DataFrame, table: str, out_dir) -> DataFrame:
-    """Write the status table once (so it is computed once), then split it into a clean
-    and a quarantine table; return the status rows read back."""
-    base = output_path(spark, f"{table}_validated", out_dir)
-    status.write.mode("overwrite").partitionBy("status").parquet(f"{base}/_all")
-    written = spark.read.parquet(f"{base}/_all")
-    written.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(f"{base}/clean")
-    written.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{base}/quarantine")
-    return written.select(*status.columns)
+    return write_clean_and_quarantine(status, output_path(spark, "persons_validated", out_dir))
 
 
 def sample_activated_exact(spark: SparkSession, data_dir: str, n: int | None = None,
@@ -208,3 +198,62 @@ def sample_activated_exact(spark: SparkSession, data_dir: str, n: int | None = N
     if n is None:
         n = max(1, (people.select("id").distinct().count() + 5) // 10)
     return sample_exact(people, "id", n, seed)
+
+
+# --- reference SQL (DuckDB dialect over the input tables), used by the tests --------------
+
+_NEAR = ("(a.x - p.x)::BIGINT * (a.x - p.x) + (a.y - p.y)::BIGINT * (a.y - p.y) <= 36")
+
+RADIUS_PAIRS_SQL = f"""
+SELECT DISTINCT a.id AS activated_id, p.id AS person_id
+FROM activations a JOIN persons p ON {_NEAR}"""
+
+NEIGHBOR_LISTS_SQL = f"""
+SELECT activated_id, list(person_id ORDER BY person_id) AS neighbor_ids
+FROM ({RADIUS_PAIRS_SQL}) GROUP BY activated_id"""
+
+NEAR_ACTIVATED_IDS_SQL = f"SELECT DISTINCT p.id FROM activations a JOIN persons p ON {_NEAR}"
+
+FILTER_HANDSHAKE_YES_SQL = "SELECT * FROM persons WHERE handshake = 'yes'"
+
+HANDSHAKE_CONTACT_COUNTS_SQL = """
+SELECT f.*, (SELECT count(*) FROM persons p
+             WHERE (f.x - p.x)::BIGINT * (f.x - p.x) + (f.y - p.y)::BIGINT * (f.y - p.y) <= 36
+            ) AS n_contacts
+FROM (SELECT DISTINCT * FROM persons
+      WHERE handshake = 'yes' AND x IS NOT NULL AND y IS NOT NULL) f"""
+
+HANDSHAKE_FLAG_SQL = """
+SELECT id, x, y, name, age, email,
+       CASE WHEN id IN (SELECT id FROM activations) THEN 'yes' ELSE 'no' END AS activated
+FROM persons"""
+
+ACTIVATED_NEW_CONTACTS_SQL = f"""
+SELECT c.id AS activated_id, coalesce(q.n, 0) AS n_new_contacts
+FROM (SELECT DISTINCT id FROM activations WHERE x IS NOT NULL AND y IS NOT NULL) c
+LEFT JOIN (SELECT a.id AS aid, count(DISTINCT p.id) AS n
+           FROM activations a JOIN persons p ON {_NEAR}
+           WHERE p.id NOT IN (SELECT id FROM activations) GROUP BY a.id) q ON q.aid = c.id"""
+
+SECOND_DEGREE_CONTACTS_SQL = f"""
+WITH direct AS ({NEAR_ACTIVATED_IDS_SQL}),
+     d AS (SELECT * FROM persons WHERE id IN (SELECT id FROM direct))
+SELECT p.id, count(DISTINCT d.id) AS n_links
+FROM persons p JOIN d ON (p.x - d.x)::BIGINT * (p.x - d.x) + (p.y - d.y)::BIGINT * (p.y - d.y) <= 36
+WHERE p.id NOT IN (SELECT id FROM direct) AND p.id NOT IN (SELECT id FROM activations)
+GROUP BY p.id"""
+
+APPROX_NEAR_ACTIVATED_COUNT_SQL = f"SELECT count(*) AS n_near FROM ({NEAR_ACTIVATED_IDS_SQL})"
+
+ACTIVATION_HISTORY_SQL = """
+SELECT id, min(activated_at) AS first_activated_at, max(activated_at) AS last_activated_at,
+       count(DISTINCT activated_at) AS n_events, max(received_at) AS last_received_at
+FROM activations GROUP BY id"""
+
+PERSONS_VALIDATE_SQL = """
+WITH r AS (SELECT id, x, y, name, age, email, handshake, count(*) AS copies
+           FROM persons GROUP BY ALL),
+     v AS (SELECT id, count(*) AS variants FROM r GROUP BY id)
+SELECT r.*, CASE WHEN x IS NULL OR y IS NULL THEN 'null_coordinates'
+                 WHEN v.variants > 1 THEN 'conflicting_id' ELSE 'ok' END AS status
+FROM r JOIN v USING (id)"""
