@@ -26,11 +26,13 @@ def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label
     pos = (F.col(label) == 1).cast("long")
     per_score = scored.groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.sum(pos).alias("_pos"), F.sum(1 - pos).alias("_neg"))
-    totals = per_score.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N"))
+    tot = per_score.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N")).collect()[0]
+    p_all, n_all = int(tot["P"] or 0), int(tot["N"] or 0)
     desc = [("threshold", False)]
     run = running_aggregate(per_score, "_pos", desc, "tp", "sum", buckets=buckets)
     run = running_aggregate(run, "_neg", desc, "fp", "sum", buckets=buckets)
-    return (run.crossJoin(F.broadcast(totals))  # one-row totals
+    run = run.withColumn("P", F.lit(p_all).cast("bigint")).withColumn("N", F.lit(n_all).cast("bigint"))
+    return (run
             .select("threshold", F.col("tp").cast("bigint").alias("tp"),
                     F.col("fp").cast("bigint").alias("fp"),
                     _div(F.col("tp"), F.col("P")).alias("tpr"),
