@@ -45,8 +45,10 @@ def point_counts(df: DataFrame, x: str = "x", y: str = "y", name: str = "n") ->
             .agg(F.count(F.lit(1)).alias(name)))
 
 
-_NEIGHBOUR_OFFSETS = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                               for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+def neighbour_offsets() -> Column:
+    """The 3 x 3 block of cell offsets (dx, dy) around a cell."""
+    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                     for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
 
 
 def near_point_pairs(centers: DataFrame, targets: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
@@ -55,7 +57,7 @@ def near_point_pairs(centers: DataFrame, targets: DataFrame, radius: float = DEF
     extra target columns are carried along."""
     r = _check_radius(radius)
     c = (centers.select(F.col("x").alias("cx"), F.col("y").alias("cy"))
-         .withColumn("o", F.explode(_NEIGHBOUR_OFFSETS))
+         .withColumn("o", F.explode(neighbour_offsets()))
          .select("cx", "cy",
                  (grid_cell("cx", r) + F.col("o.dx")).alias("gx"),
                  (grid_cell("cy", r) + F.col("o.dy")).alias("gy")))

@@ -12,7 +12,7 @@ from fieldwork.functions.tokens import line_tokens
 from fieldwork.operators import features as fx
 from fieldwork.operators import models
 from fieldwork.operators.prefix import running_aggregate
-from fieldwork.operators.spatial import DEFAULT_RADIUS, located
+from fieldwork.operators.spatial import DEFAULT_RADIUS, located, neighbour_offsets
 from fieldwork.functions.geometry import grid_cell, squared_distance
 from fieldwork.sources.schemas import ACTIVATIONS, ECOMMERCE, PURCHASES, TEXT_LINES
 from fieldwork.streaming.common import (batch_log_writer, latest_per_key, read_log,
@@ -73,8 +73,7 @@ def activation_contacts_stream(spark: SparkSession, source: str, persons: DataFr
     people = (located(persons).select(F.col("id").alias("person_id"), F.col("x").alias("px"),
                                       F.col("y").alias("py")).distinct()
               .withColumn("gx", grid_cell("px", r)).withColumn("gy", grid_cell("py", r)))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    offsets = neighbour_offsets()
     acts = (located(stream_files(spark, source, ACTIVATIONS, files_per_batch))
             .select(F.col("id").alias("activated_id"), "x", "y", "activated_at")
             .withColumn("o", F.explode(offsets))
