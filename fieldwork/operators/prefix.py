@@ -20,6 +20,9 @@ def _bucketize(df: DataFrame, col: str, buckets: int, out: str, rel_error: float
     cuts = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_v")) \
         .approxQuantile("_v", probs, rel_error) if buckets > 1 else []
     splits = sorted(set(c for c in cuts if c == c))
+    if not splits:  # empty input or a single value: one bucket (nulls and NaN in the last)
+        v = F.col(col).cast("double")
+        return df.withColumn(out, F.when(v.isNull() | F.isnan(v), F.lit(1)).otherwise(F.lit(0)))
     splits = [float("-inf")] + splits + [float("inf")]
     tmp = df.withColumn("_bucket_v", F.col(col).cast("double"))
     b = Bucketizer(splits=splits, inputCol="_bucket_v", outputCol=out, handleInvalid="keep")

@@ -41,9 +41,22 @@ def latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataFr
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
 
 
-def run_available(writer) -> StreamingQuery:
-    """Process everything available now, then stop; raise if the query failed."""
-    query = writer.trigger(availableNow=True).start()
+def run_available(writer, conf: dict | None = None) -> StreamingQuery:
+    """Process everything available now, then stop; raise if the query failed. ``conf``
+    holds SQL settings for this query only: a streaming query copies the session's
+    settings when it starts, so they are restored right after."""
+    spark = writer._spark if hasattr(writer, "_spark") else SparkSession.getActiveSession()
+    old = {k: spark.conf.get(k, None) for k in (conf or {})}
+    for k, v in (conf or {}).items():
+        spark.conf.set(k, v)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

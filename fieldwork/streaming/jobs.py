@@ -3,6 +3,7 @@ hourly activation counts, daily revenue with a late-row rule, and churn scoring.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,16 +138,30 @@ def activations_hourly_stream(spark: SparkSession, source: str, out: str, max_de
 def daily_category_revenue_stream(spark: SparkSession, source: str, out: str, max_lateness_days: int = 3,
                                   files_per_batch: int = 1) -> DataFrame:
     """Daily revenue per normalised product category over churn rows arriving in row_id
-    order. Repeated row_ids count once (streaming de-duplication). A row is late, and left
+    order. Repeated row_ids count once (streaming de-duplication with bounded state). A row is late, and left
     out, when its purchase_date is more than ``max_lateness_days`` before the latest
     purchase_date of all earlier rows: the latest date of earlier batches is carried in a
     small high-water-mark log, the one inside a batch is a distributed running maximum.
     Each batch appends its partial sums to ``out``/daily; results sum them."""
-    rows = stream_files(spark, source, ECOMMERCE, files_per_batch).dropDuplicates(["row_id"])
+    # De-duplication state is bounded by a watermark of the lateness allowance. The
+    # watermark trails the latest date of earlier batches by that allowance, so every row
+    # it drops, and every copy arriving after its key was forgotten, is late by the rule
+    # below anyway.
+    rows = (stream_files(spark, source, ECOMMERCE, files_per_batch)
+            .withWatermark("purchase_date", f"{int(max_lateness_days)} days")
+            .dropDuplicatesWithinWatermark(["row_id"]))
     daily_log, hwm_log = f"{out}/daily", f"{out}/_high_water"
     lateness = int(max_lateness_days) * 86400
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # several actions below read the batch: compute it (and its de-duplication) once
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(batch: DataFrame, batch_id: int) -> None:
         prior = read_log(spark, hwm_log)
         carry = None
         if prior is not None:
@@ -164,7 +179,9 @@ def daily_category_revenue_stream(spark: SparkSession, source: str, out: str, ma
         (batch.agg(F.max(F.unix_micros("purchase_date")).alias("max_ts"))
          .write.mode("overwrite").parquet(f"{hwm_log}/batch_id={batch_id}"))
 
-    run_available(rows.writeStream.option("checkpointLocation", _checkpoint(out)).foreachBatch(process))
+    # every batch writes its own results, so batches without data would only add work
+    run_available(rows.writeStream.option("checkpointLocation", _checkpoint(out)).foreachBatch(process),
+                  conf={"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
     log = read_log(spark, daily_log)
     if log is None:
         return spark.createDataFrame([], "day DATE, category STRING, revenue DOUBLE, n_rows BIGINT")
