@@ -101,20 +101,32 @@ def bfs_hops(start_ids: DataFrame, people: DataFrame, radius: float = DEFAULT_RA
 
     Breadth-first: each round maps the frontier's ids to points, steps to neighbouring
     points over a precomputed point adjacency, maps back to ids and removes ids already
-    reached. The reached set is checkpointed every round."""
+    reached. Each new level is checkpointed once; the reached set is the union of the
+    levels, so no round rewrites earlier ones."""
     ip = id_points(people, id_col).checkpoint()
     pts = located(people).select("x", "y").distinct()
     adjacency = (near_point_pairs(pts, pts, radius)
                  .select(point_node("cx", "cy").alias("node"), point_node("px", "py").alias("next"))
                  .checkpoint())
     frontier = start_ids.select(F.col(id_col).alias("id")).distinct().checkpoint()
-    reached = frontier.withColumn("hop", F.lit(1)).checkpoint()
+    levels = [frontier.withColumn("hop", F.lit(1))]
     hop = 1
-    while frontier.limit(1).count() > 0 and (max_hops is None or hop < max_hops):
+    while max_hops is None or hop < max_hops:
         hop += 1
-        nodes = frontier.join(ip, "id").select("node").distinct()
-        nxt_nodes = nodes.join(adjacency, "node").select(F.col("next").alias("node")).distinct()
-        frontier = (nxt_nodes.join(ip, "node").select("id").distinct()
-                    .join(reached, "id", "left_anti").checkpoint())
-        reached = reached.unionByName(frontier.withColumn("hop", F.lit(hop))).checkpoint()
+        reached = _union_all(levels).select("id")
+        nxt_nodes = (frontier.join(ip, "id").select("node")
+                     .join(adjacency, "node").select(F.col("next").alias("node")).distinct())
+        frontier = (nxt_nodes.join(ip, "node").select("id")
+                    .join(reached, "id", "left_anti").distinct().checkpoint())
+        if frontier.isEmpty():
+            break
+        levels.append(frontier.withColumn("hop", F.lit(hop)))
+    reached = _union_all(levels)
     return reached.select("id", F.col("hop").cast("int").alias("hop"))
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
