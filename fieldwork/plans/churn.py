@@ -310,7 +310,7 @@ def churn_customer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("customer_id", F.col("score").alias("churn_probability"), "label")
 
 
-# --- reference SQL (DuckDB dialect over the input tables), used by the tests --------------
+# --- expected-result SQL (DuckDB dialect over the input tables), used by the tests --------------
 
 def _parse_sql(c: str) -> str:
     s = rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"

@@ -44,7 +44,7 @@ def label_index_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_first_seen(_rows(spark, data_dir), "label", "row_no")
 
 
-# --- reference SQL (DuckDB dialect), used by the tests -------------------------------------
+# --- expected-result SQL (DuckDB dialect), used by the tests -------------------------------------
 
 _LIT = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 

@@ -200,7 +200,7 @@ def sample_activated_exact(spark: SparkSession, data_dir: str, n: int | None = N
     return sample_exact(people, "id", n, seed)
 
 
-# --- reference SQL (DuckDB dialect over the input tables), used by the tests --------------
+# --- expected-result SQL (DuckDB dialect over the input tables), used by the tests --------------
 
 _NEAR = ("(a.x - p.x)::BIGINT * (a.x - p.x) + (a.y - p.y)::BIGINT * (a.y - p.y) <= 36")
 

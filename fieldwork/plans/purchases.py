@@ -249,7 +249,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _write_and_read(spark, _purchases(spark, data_dir), PURCHASES, "purchases_csv", out_dir)
 
 
-# --- reference SQL (DuckDB dialect over the input tables), used by the tests --------------
+# --- expected-result SQL (DuckDB dialect over the input tables), used by the tests --------------
 
 T1_PURCHASES_BY_CUSTOMER_SQL = "SELECT * FROM purchases WHERE cust_id < 600"
 

@@ -52,7 +52,7 @@ def top_words_approx(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
                       F.col("count").alias("approx_count"))
 
 
-# --- reference SQL (DuckDB dialect), used by the tests -------------------------------------
+# --- expected-result SQL (DuckDB dialect), used by the tests -------------------------------------
 
 _TOKENS_SQL = """
 SELECT file_name, line_no, t.pos::INT AS position, t.token

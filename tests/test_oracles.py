@@ -1,4 +1,4 @@
-"""Jobs with an exact answer return the rows of their reference SQL, on the small data set
+"""Jobs with an exact answer return the rows of their expected-result SQL, on the small data set
 and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
@@ -60,7 +60,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, job, sql):
+def test_matches_expected_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     got, want = compare(job(spark, data_dir), sql, duck(data_dir))
     assert len(got) == len(want)
