@@ -310,6 +310,19 @@ def churn_customer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("customer_id", F.col("score").alias("churn_probability"), "label")
 
 
+
+def churn_by_age_band(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """Churn share per customer age band of ``width`` years (from the numeric age column;
+    rows without an age form their own band), with distinct customers per band."""
+    df = cleaned(_ecommerce(spark, data_dir))
+    band = (F.floor(F.col("age") / width) * width).cast("int")
+    return (df.groupBy(band.alias("age_from"))
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.sum((F.col("churn") == 1.0).cast("long")).alias("n_churn"),
+                 F.count_distinct("customer_id").alias("n_customers"))
+            .withColumn("churn_rate", F.col("n_churn") / F.col("n_rows")))
+
+
 # --- expected-result SQL (DuckDB dialect over the input tables), used by the tests --------------
 
 def _parse_sql(c: str) -> str:
@@ -439,3 +452,10 @@ SELECT correct / t AS accuracy, w0 * f0 + w1 * f1r AS weighted_fpr, w0 * r0 + w1
          AS weighted_f1,
        w0 * p0 + w1 * p1 AS weighted_precision, w0 * r0 + w1 * r1 AS weighted_recall
 FROM m"""
+
+CHURN_BY_AGE_BAND_SQL = f"""
+SELECT (floor(age / 10) * 10)::INT AS age_from, count(*) AS n_rows,
+       count(*) FILTER (WHERE {_fill_sql('churn')} = 1.0) AS n_churn,
+       count(DISTINCT customer_id) AS n_customers,
+       (count(*) FILTER (WHERE {_fill_sql('churn')} = 1.0))::DOUBLE / count(*) AS churn_rate
+FROM ecommerce GROUP BY 1"""

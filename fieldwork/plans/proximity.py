@@ -200,6 +200,29 @@ def sample_activated_exact(spark: SparkSession, data_dir: str, n: int | None = N
     return sample_exact(people, "id", n, seed)
 
 
+
+def person_exposure_counts(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """Per person id near at least one activated person: the number of distinct activated
+    ids within ``radius`` (their own activation included), ranking people by exposure."""
+    pairs = spatial.radius_join(_activations(spark, data_dir), _persons(spark, data_dir), radius)
+    return (pairs.groupBy(F.col("person_id").alias("id"))
+            .agg(F.count(F.lit(1)).alias("n_activated_near")))
+
+
+def activation_receipt_delay(spark: SparkSession, data_dir: str, late_after_hours: int = 2) -> DataFrame:
+    """Quality of the activation feed per UTC day of activation: rows, rows received more
+    than ``late_after_hours`` after activation, the late share, and the approximate median
+    and maximum delay in seconds."""
+    acts = _activations(spark, data_dir)
+    delay = F.unix_seconds("received_at") - F.unix_seconds("activated_at")
+    return (acts.groupBy(F.to_date("activated_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.sum((delay > late_after_hours * 3600).cast("long")).alias("n_late"),
+                 F.percentile_approx(delay, 0.5, 10_000).alias("median_delay_s"),
+                 F.max(delay).alias("max_delay_s"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_rows")))
+
+
 # --- expected-result SQL (DuckDB dialect over the input tables), used by the tests --------------
 
 _NEAR = ("(a.x - p.x)::BIGINT * (a.x - p.x) + (a.y - p.y)::BIGINT * (a.y - p.y) <= 36")
@@ -257,3 +280,6 @@ WITH r AS (SELECT id, x, y, name, age, email, handshake, count(*) AS copies
 SELECT r.*, CASE WHEN x IS NULL OR y IS NULL THEN 'null_coordinates'
                  WHEN v.variants > 1 THEN 'conflicting_id' ELSE 'ok' END AS status
 FROM r JOIN v USING (id)"""
+
+PERSON_EXPOSURE_COUNTS_SQL = f"""
+SELECT person_id AS id, count(*) AS n_activated_near FROM ({RADIUS_PAIRS_SQL}) GROUP BY person_id"""

@@ -18,6 +18,7 @@ CASES = [
     (proximity.approx_near_activated_count, proximity.APPROX_NEAR_ACTIVATED_COUNT_SQL),
     (proximity.activation_history_per_person, proximity.ACTIVATION_HISTORY_SQL),
     (proximity.persons_validate_quarantine, proximity.PERSONS_VALIDATE_SQL),
+    (proximity.person_exposure_counts, proximity.PERSON_EXPOSURE_COUNTS_SQL),
     (purchases.t1_purchases_by_customer, purchases.T1_PURCHASES_BY_CUSTOMER_SQL),
     (purchases.t1_purchases_by_amount, purchases.T1_PURCHASES_BY_AMOUNT_SQL),
     (purchases.t2_amount_stats_exact, purchases.T2_AMOUNT_STATS_EXACT_SQL),
@@ -49,6 +50,7 @@ CASES = [
     (churn.age_score_threshold_curve, churn.AGE_SCORE_THRESHOLD_CURVE_SQL),
     (churn.age_score_curve_areas, churn.AGE_SCORE_CURVE_AREAS_SQL),
     (churn.age_rule_weighted_metrics, churn.AGE_RULE_WEIGHTED_METRICS_SQL),
+    (churn.churn_by_age_band, churn.CHURN_BY_AGE_BAND_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     (text.top_words_approx, text.TOP_WORDS_SQL),
