@@ -65,3 +65,49 @@ def test_activation_contacts_stream_equals_batch(spark, data_root, tmp_out):
     from fieldwork.operators import spatial
     pairs = spatial.radius_join(acts, persons)
     assert rows(got.select("activated_id", "person_id").collect()) == rows(pairs.collect())
+
+
+def test_hourly_stream_resumes_and_completes(spark, data_root, tmp_out):
+    d = f"{data_root}/sf0.001"
+    acts = read_table(spark, d, "activations")
+    files = _slices(spark, acts, ["received_at"], 4, f"{tmp_out}/staged")
+    _feed(files[:2], f"{tmp_out}/in")
+    jobs.activations_hourly_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out")
+    _feed(files[2:], f"{tmp_out}/in")
+    got = jobs.activations_hourly_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out")
+    kept = acts.where(F.col("received_at") <= F.col("activated_at") + F.expr("INTERVAL 2 HOURS"))
+    want = (kept.groupBy(F.date_trunc("hour", "activated_at").alias("s"))
+            .agg(F.count_distinct("id").alias("p"), F.count(F.lit(1)).alias("n"))
+            .select("s", (F.col("s") + F.expr("INTERVAL 1 HOUR")).alias("e"), "p", "n"))
+    assert rows(got.collect()) == rows(want.collect())
+    closed = spark.read.parquet(f"{tmp_out}/out/windows")
+    assert closed.count() > 0 and closed.groupBy("window_start").count().where("count > 1").count() == 0
+
+
+def test_revenue_stream_resumes(spark, data_root, tmp_out):
+    d = f"{data_root}/odd"
+    eco = read_table(spark, d, "ecommerce")
+    files = _slices(spark, eco, ["row_id"], 4, f"{tmp_out}/staged")
+    _feed(files[:1], f"{tmp_out}/in")
+    jobs.daily_category_revenue_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out")
+    _feed(files[1:], f"{tmp_out}/in")
+    got = rows(jobs.daily_category_revenue_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out").collect())
+    # expected: first copy per row_id, late when over 3 days before the running maximum
+    data = sorted({r.row_id: r for r in eco.collect()}.values(), key=lambda r: r.row_id)
+    from fieldwork.functions.parsing import DECIMAL_LITERAL
+    import datetime
+    import re
+    totals, latest = {}, None
+    for r in data:
+        late = latest is not None and r.purchase_date < latest - datetime.timedelta(days=3)
+        latest = r.purchase_date if latest is None else max(latest, r.purchase_date)
+        if late:
+            continue
+        cat = r.product_category.strip().lower() if r.product_category is not None else None
+        key = (r.purchase_date.date(), cat)
+        amt = (r.total_purchase_amount or "").strip()
+        v = float(amt) if re.match(DECIMAL_LITERAL, amt) else 0.0
+        rev, n = totals.get(key, (0.0, 0))
+        totals[key] = (rev + v, n + 1)
+    want = rows([(k[0], k[1], v[0], v[1]) for k, v in totals.items()])
+    assert got == want
