@@ -29,8 +29,7 @@ def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label
     tot = per_score.agg(F.sum("_pos").alias("P"), F.sum("_neg").alias("N")).collect()[0]
     p_all, n_all = int(tot["P"] or 0), int(tot["N"] or 0)
     desc = [("threshold", False)]
-    run = running_aggregate(per_score, "_pos", desc, "tp", "sum", buckets=buckets)
-    run = running_aggregate(run, "_neg", desc, "fp", "sum", buckets=buckets)
+    run = running_aggregate(per_score, ["_pos", "_neg"], desc, ["tp", "fp"], "sum", buckets=buckets)
     run = run.withColumn("P", F.lit(p_all).cast("bigint")).withColumn("N", F.lit(n_all).cast("bigint"))
     return (run
             .select("threshold", F.col("tp").cast("bigint").alias("tp"),

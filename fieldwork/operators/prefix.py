@@ -29,18 +29,21 @@ def _bucketize(df: DataFrame, col: str, buckets: int, out: str, rel_error: float
     return b.transform(tmp).drop("_bucket_v").withColumn(out, F.col(out).cast("int"))
 
 
-def running_aggregate(df: DataFrame, value: str, order: list[tuple[str, bool]], out: str,
+def running_aggregate(df: DataFrame, value, order: list[tuple[str, bool]], out,
                       how: str = "sum", partition_by: list[str] | None = None,
                       buckets: int = 64, inclusive: bool = True) -> DataFrame:
     """Append ``out`` = running ``how`` ('sum' or 'max') of ``value`` over rows ordered by
-    ``order`` [(column, ascending), ...] within ``partition_by``. Rows tied on the whole
-    ordering are accumulated in row order, so callers give a total order or pre-aggregate
-    ties. With ``inclusive=False`` the row's own value is left out (null when nothing
-    precedes it for 'max', 0 for 'sum').
+    ``order`` [(column, ascending), ...] within ``partition_by``. ``value`` and ``out`` may
+    be lists, to scan several columns in the same pass. Rows tied on the whole ordering are
+    accumulated in row order, so callers give a total order or pre-aggregate ties. With
+    ``inclusive=False`` the row's own value is left out (null when nothing precedes it for
+    'max', 0 for 'sum').
 
     The first ordering column also defines the range buckets."""
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     parts = list(partition_by or [])
     first, first_asc = order[0]
     df = _bucketize(df, first, buckets, "_bk")
@@ -52,21 +55,24 @@ def running_aggregate(df: DataFrame, value: str, order: list[tuple[str, bool]],
     frame_end = Window.currentRow if inclusive else -1
     w_in = (Window.partitionBy(*parts, "_bk").orderBy(*sort_cols)
             .rowsBetween(Window.unboundedPreceding, frame_end))
-    inner = df.withColumn("_run", agg(value).over(w_in))
-    totals = df.groupBy(*parts, "_bk").agg(agg(value).alias("_tot"))
+    inner = df.withColumns({f"_run{i}": agg(v).over(w_in) for i, v in enumerate(values)})
+    totals = df.groupBy(*parts, "_bk").agg(*[agg(v).alias(f"_tot{i}") for i, v in enumerate(values)])
     w_b = (Window.partitionBy(*parts).orderBy("_bk")
            .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("_off", agg("_tot").over(w_b)).drop("_tot")
-    # partition keys may be null: join null-safely on renamed copies
-    offsets = offsets.select(*[F.col(c).alias(f"_p{i}") for i, c in enumerate(parts)],
-                             F.col("_bk").alias("_obk"), "_off")
+    offsets = totals.select(*[F.col(c).alias(f"_p{i}") for i, c in enumerate(parts)],
+                            F.col("_bk").alias("_obk"),
+                            *[agg(f"_tot{i}").over(w_b).alias(f"_off{i}") for i in range(len(values))])
+    # partition keys may be null: join null-safely on the renamed copies
     cond = [inner["_bk"] == offsets["_obk"]] + [inner[c].eqNullSafe(offsets[f"_p{i}"])
                                                 for i, c in enumerate(parts)]
     # without partitions the offsets table has at most buckets + 2 rows
     joined = (inner.join(offsets if parts else F.broadcast(offsets), cond, "left")
               .drop("_obk", *[f"_p{i}" for i in range(len(parts))]))
-    if how == "sum":
-        res = F.coalesce("_off", F.lit(0)) + F.coalesce("_run", F.lit(0))
-    else:
-        res = F.greatest("_off", "_run")
-    return joined.withColumn(out, res).drop("_bk", "_run", "_off")
+    results = {}
+    for i, o in enumerate(outs):
+        if how == "sum":
+            results[o] = F.coalesce(f"_off{i}", F.lit(0)) + F.coalesce(f"_run{i}", F.lit(0))
+        else:
+            results[o] = F.greatest(f"_off{i}", f"_run{i}")
+    drop = ["_bk"] + [f"_run{i}" for i in range(len(values))] + [f"_off{i}" for i in range(len(values))]
+    return joined.withColumns(results).drop(*drop)
