@@ -65,10 +65,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(hub).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    diff = (a.withColumn("_a", F.lit(1)).join(b.withColumn("_b", F.lit(1)), ["src", "dst"], "full")
-            .where(F.col("_a").isNull() | F.col("_b").isNull()))
-    return diff.limit(1).count() == 0
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node: each destination has
+    exactly one source and no source is also a destination (edges have src < dst). Then
+    a further Large-Star/Small-Star round would change nothing."""
+    ends = (edges.select(F.col("src").alias("n"), F.lit(1).alias("s"), F.lit(0).alias("d"))
+            .unionByName(edges.select(F.col("dst").alias("n"), F.lit(0).alias("s"), F.lit(1).alias("d"))))
+    bad = (ends.groupBy("n").agg(F.max("s").alias("s"), F.sum("d").alias("d"))
+           .where(((F.col("s") == 1) & (F.col("d") > 0)) | (F.col("d") > 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -76,16 +81,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     the smallest node of its component.
 
     Alternates Large-Star and Small-Star (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", SoCC 2014) until the edge set stops changing; this converges in
+    MapReduce and Beyond", SoCC 2014) until every component is a star; this converges in
     O(log^2 n) rounds, each a few shuffles of the edge list, instead of one round per unit
     of graph diameter as label propagation needs."""
     current = edges.select("src", "dst").checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if _same_edges(current, nxt):
-            current = nxt
+        if _is_star_forest(current):
             break
-        current = nxt
+        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # converged: each component is a star around its smallest node
