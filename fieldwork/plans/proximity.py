@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.functions.timeparts import utc_date
 from fieldwork.operators import graph, spatial
 from fieldwork.operators.quality import write_clean_and_quarantine
 from fieldwork.operators.sampling import sample_exact
@@ -215,7 +216,7 @@ def activation_receipt_delay(spark: SparkSession, data_dir: str, late_after_hour
     and maximum delay in seconds."""
     acts = _activations(spark, data_dir)
     delay = F.unix_seconds("received_at") - F.unix_seconds("activated_at")
-    return (acts.groupBy(F.to_date("activated_at").alias("day"))
+    return (acts.groupBy(utc_date("activated_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.sum((delay > late_after_hours * 3600).cast("long")).alias("n_late"),
                  F.percentile_approx(delay, 0.5, 10_000).alias("median_delay_s"),

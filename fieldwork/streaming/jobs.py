@@ -3,12 +3,15 @@ hourly activation counts, daily revenue with a late-row rule, and churn scoring.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.parsing import parse_decimal, strip_space
+from fieldwork.functions.timeparts import utc_date
 from fieldwork.functions.tokens import line_tokens
 from fieldwork.operators import features as fx
 from fieldwork.operators import models
@@ -123,8 +126,9 @@ def activations_hourly_stream(spark: SparkSession, source: str, out: str, max_de
     tail = spark.read.schema(ACTIVATIONS).parquet(source)
     tail = tail.where(F.col("received_at") <= F.col("activated_at") + F.expr(f"INTERVAL {delay}"))
     if watermark:
-        start = F.date_trunc("hour", F.to_timestamp(F.lit(watermark)))
-        tail = tail.where(F.col("activated_at") >= start)
+        # the reported watermark is UTC; windows still open start at or after its hour
+        wm = datetime.datetime.strptime(watermark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=datetime.timezone.utc)
+        tail = tail.where(F.unix_seconds("activated_at") >= int(wm.timestamp()) // 3600 * 3600)
     open_windows = (tail.groupBy(F.window("activated_at", "1 hour").alias("w"))
                     .agg(F.count_distinct("id").alias("n_people"), F.count(F.lit(1)).alias("n_rows"))
                     .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -172,7 +176,7 @@ def daily_category_revenue_stream(spark: SparkSession, source: str, out: str, ma
         late = F.coalesce(F.col("_ts") < latest - F.lit(lateness * 1_000_000), F.lit(False))
         amount = parse_decimal("total_purchase_amount")
         kept = b.where(~late)
-        (kept.groupBy(F.to_date("purchase_date").alias("day"),
+        (kept.groupBy(utc_date("purchase_date").alias("day"),
                       F.lower(strip_space("product_category")).alias("category"))
          .agg(F.sum(F.when(~F.isnan(amount), amount)).alias("revenue"), F.count(F.lit(1)).alias("n_rows"))
          .write.mode("overwrite").parquet(f"{daily_log}/batch_id={batch_id}"))
