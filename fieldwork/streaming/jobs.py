@@ -76,7 +76,9 @@ def activation_contacts_stream(spark: SparkSession, source: str, persons: DataFr
     r = float(radius)
     people = (located(persons).select(F.col("id").alias("person_id"), F.col("x").alias("px"),
                                       F.col("y").alias("py")).distinct()
-              .withColumn("gx", grid_cell("px", r)).withColumn("gy", grid_cell("py", r)))
+              .withColumn("gx", grid_cell("px", r)).withColumn("gy", grid_cell("py", r))
+              # computed once per run, not once per micro-batch
+              .checkpoint())
     offsets = neighbour_offsets()
     acts = (located(stream_files(spark, source, ACTIVATIONS, files_per_batch))
             .select(F.col("id").alias("activated_id"), "x", "y", "activated_at")
