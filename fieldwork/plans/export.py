@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldwork.operators.export import index_first_seen, to_libsvm
 from fieldwork.session import output_path

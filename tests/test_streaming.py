@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from fieldwork.plans import purchases as purchase_jobs, text
+from fieldwork.plans import text
 from fieldwork.sources import read_table
 from fieldwork.streaming import jobs
 from tests.oracle import rows

@@ -3,12 +3,11 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldwork.functions.tokens import line_tokens
 from fieldwork.plans import ingest, text
 from fieldwork.sources.files import read_csv, read_text_files, write_csv, write_lines
-from fieldwork.sources.schemas import PERSONS, PURCHASES
+from fieldwork.sources.schemas import PURCHASES
 
 
 def test_tokens(spark):
