@@ -40,22 +40,36 @@ def category_index(df: DataFrame, col: str, out: str = "idx") -> DataFrame:
     return counts.select(col, (F.row_number().over(w) - 1).cast("double").alias(out))
 
 
+def category_indexes(df: DataFrame, cols) -> DataFrame:
+    """(column, value, idx, k) for every non-null value of each of ``cols``, ordered as in
+    :func:`category_index`, with k the number of values of that column. One pass over
+    ``df`` for all columns; the result has one row per distinct value."""
+    stacked = (df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols]))
+        .alias("s")).select("s.*").where(F.col("value").isNotNull()))
+    counts = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("column").orderBy(F.col("_n").desc(), F.col("value").asc())
+    return counts.select("column", "value", (F.row_number().over(w) - 1).cast("double").alias("idx"),
+                         F.count(F.lit(1)).over(Window.partitionBy("column")).alias("k"))
+
+
 def one_hot(df: DataFrame, cols=CATEGORICAL, names: dict | None = None) -> DataFrame:
-    """Replace nothing; append for each column a one-hot ARRAY<DOUBLE> of width k-1 (the
-    last index is all zeros), indexes fitted on ``df`` itself. Rows with a null in any of
-    ``cols`` are left out."""
+    """Append for each column a one-hot ARRAY<DOUBLE> of width k-1 (the last index is all
+    zeros), with indexes fitted on ``df`` itself. Rows with a null in any of ``cols`` are
+    left out. The indexes of all columns come from one pass and are materialised once;
+    each is a small table joined back by broadcast after its size is checked."""
     names = names or VECTOR_NAMES
     cond = None
     for c in cols:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
     rows = df.where(cond)
+    indexes = category_indexes(rows, cols).checkpoint()
     for c in cols:
-        # the index has one row per category, so counting it in a window is cheap
-        idx = category_index(rows, c, "_i").withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy()))
-        vec = F.transform(F.sequence(F.lit(0), F.col("_k") - 2),
-                          lambda i: F.when(i == F.col("_i"), F.lit(1.0)).otherwise(F.lit(0.0)))
-        vec = F.when(F.col("_k") > 1, vec).otherwise(F.array().cast("array<double>"))
-        table = idx.select(c, vec.alias(names[c]))
+        vec = F.transform(F.sequence(F.lit(0), F.col("k") - 2),
+                          lambda i: F.when(i == F.col("idx"), F.lit(1.0)).otherwise(F.lit(0.0)))
+        vec = F.when(F.col("k") > 1, vec).otherwise(F.array().cast("array<double>"))
+        table = (indexes.where(F.col("column") == c)
+                 .select(F.col("value").alias(c), vec.alias(names[c])))
         rows = rows.join(bounded_broadcast(table), c)
     return rows
 

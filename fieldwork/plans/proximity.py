@@ -111,18 +111,23 @@ def second_degree_contacts(spark: SparkSession, data_dir: str, radius: float = R
 
     Work is kept at point level: for every point we count the distinct direct contacts
     standing near it; a person with a single point takes that count, and only people seen
-    at several points are expanded to (person, contact) pairs to count exactly."""
+    at several points are expanded to (person, contact) pairs to count exactly. The located
+    people, the direct contacts and the point/contact table are each materialised once,
+    because several branches read them."""
     persons = _persons(spark, data_dir)
     acts = _activations(spark, data_dir)
-    direct = spatial.near_any(persons, acts, radius)
-    pts = spatial.located(persons).select("id", "x", "y").distinct()
+    pts = spatial.located(persons).select("id", "x", "y").distinct().checkpoint()
+    all_pts = pts.select("x", "y").distinct()
+    near = (spatial.near_point_pairs(spatial.distinct_points(acts), all_pts, radius)
+            .select(F.col("px").alias("x"), F.col("py").alias("y")).distinct())
+    direct = pts.join(near, ["x", "y"], "left_semi").select("id").distinct().checkpoint()
     d_pts = pts.join(direct, "id", "left_semi")
-    pair_pts = spatial.near_point_pairs(d_pts.select("x", "y").distinct(),
-                                        pts.select("x", "y").distinct(), radius)
+    pair_pts = spatial.near_point_pairs(d_pts.select("x", "y").distinct(), all_pts, radius)
     # (target point, direct-contact id) near each other
     point_contacts = (pair_pts.join(d_pts.withColumnRenamed("x", "cx").withColumnRenamed("y", "cy")
                                     .withColumnRenamed("id", "did"), ["cx", "cy"])
-                      .select(F.col("px").alias("x"), F.col("py").alias("y"), "did").distinct())
+                      .select(F.col("px").alias("x"), F.col("py").alias("y"), "did").distinct()
+                      .checkpoint())
     excluded = direct.unionByName(acts.select("id")).distinct()
     cand = pts.join(excluded, "id", "left_anti")
     n_pts = cand.groupBy("id").agg(F.count(F.lit(1)).alias("n_pts"))
@@ -141,8 +146,10 @@ def contact_clusters(spark: SparkSession, data_dir: str, radius: float = RADIUS)
     smallest id of its cluster and the cluster's number of distinct ids. People without
     coordinates form clusters of one."""
     persons = _persons(spark, data_dir)
-    ip = graph.id_points(persons)
-    comp = graph.connected_components(graph.point_edges(persons, radius))
+    # located people, read once and shared by the edge list and the id-to-point map
+    located = spatial.located(persons).select("id", "x", "y").distinct().checkpoint()
+    ip = graph.id_points(located)
+    comp = graph.connected_components(graph.point_edges(located, radius))
     # points without any edge are their own component
     node_comp = (ip.select("node").distinct().join(comp, "node", "left")
                  .select("node", F.coalesce("component", "node").alias("component")))
