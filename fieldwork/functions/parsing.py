@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
 DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DIGITS = r"^[0-9]+$"
-# Java regex: white space at either end, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters: tab..carriage return, space, next line, no-break space,
+# ogham space mark, en quad..hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _c(c):
@@ -18,7 +22,7 @@ def _c(c):
 
 def strip_space(c) -> Column:
     """Remove white space at both ends (Unicode white space, not just ' ')."""
-    return F.regexp_replace(_c(c), _EDGE_SPACE, "")
+    return F.btrim(_c(c), F.lit(WHITE_SPACE))
 
 
 def is_decimal_literal(c) -> Column:
