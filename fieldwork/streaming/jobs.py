@@ -148,7 +148,9 @@ def daily_category_revenue_stream(spark: SparkSession, source: str, out: str, ma
     out, when its purchase_date is more than ``max_lateness_days`` before the latest
     purchase_date of all earlier rows: the latest date of earlier batches is carried in a
     small high-water-mark log, the one inside a batch is a distributed running maximum.
-    Each batch appends its partial sums to ``out``/daily; results sum them."""
+    Each batch appends its partial sums to ``out``/daily, and appends every day that has
+    become final (no later row could still count for it) to ``out``/final_days. The
+    returned result sums the partials, so it also holds days not yet final."""
     # De-duplication state is bounded by a watermark of the lateness allowance. The
     # watermark trails the latest date of earlier batches by that allowance, so every row
     # it drops, and every copy arriving after its key was forgotten, is late by the rule
@@ -182,8 +184,23 @@ def daily_category_revenue_stream(spark: SparkSession, source: str, out: str, ma
                       F.lower(strip_space("product_category")).alias("category"))
          .agg(F.sum(F.when(~F.isnan(amount), amount)).alias("revenue"), F.count(F.lit(1)).alias("n_rows"))
          .write.mode("overwrite").parquet(f"{daily_log}/batch_id={batch_id}"))
-        (batch.agg(F.max(F.unix_micros("purchase_date")).alias("max_ts"))
-         .write.mode("overwrite").parquet(f"{hwm_log}/batch_id={batch_id}"))
+        batch_max = batch.agg(F.max(F.unix_micros("purchase_date"))).collect()[0][0]
+        spark.createDataFrame([(batch_max,)], "max_ts BIGINT").write.mode("overwrite") \
+            .parquet(f"{hwm_log}/batch_id={batch_id}")
+        # A day is final once its end lies the lateness allowance before the latest date
+        # seen: any further row for it would be late. Append the days that became final.
+        def cut(latest_us):
+            return None if latest_us is None else (latest_us // 1_000_000 - lateness) // 86400
+        before = cut(carry)
+        after = cut(max((v for v in (carry, batch_max) if v is not None), default=None))
+        if after is not None and (before is None or after > before):
+            log = read_log(spark, daily_log)
+            d = F.unix_date("day")
+            done = log.where((d < after) if before is None else ((d >= before) & (d < after)))
+            (done.groupBy("day", "category")
+             .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+                  F.sum("n_rows").cast("bigint").alias("n_rows"))
+             .write.mode("overwrite").parquet(f"{out}/final_days/batch_id={batch_id}"))
 
     # every batch writes its own results, so batches without data would only add work
     run_available(rows.writeStream.option("checkpointLocation", _checkpoint(out)).foreachBatch(process),

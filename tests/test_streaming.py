@@ -111,3 +111,19 @@ def test_revenue_stream_resumes(spark, data_root, tmp_out):
         totals[key] = (rev + v, n + 1)
     want = rows([(k[0], k[1], v[0], v[1]) for k, v in totals.items()])
     assert got == want
+
+
+def test_revenue_final_days_are_complete(spark, data_root, tmp_out):
+    d = f"{data_root}/sf0.001"
+    eco = read_table(spark, d, "ecommerce")
+    files = _slices(spark, eco, ["row_id"], 4, f"{tmp_out}/staged")
+    _feed(files, f"{tmp_out}/in")
+    full = {(r.day, r.category): (r.revenue, r.n_rows)
+            for r in jobs.daily_category_revenue_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out").collect()}
+    final = spark.read.parquet(f"{tmp_out}/out/final_days").collect()
+    assert final
+    keys = [(r.day, r.category) for r in final]
+    assert len(keys) == len(set(keys))  # each final day is appended once
+    for r in final:
+        assert full[(r.day, r.category)][1] == r.n_rows
+        assert abs(full[(r.day, r.category)][0] - r.revenue) < 1e-6
