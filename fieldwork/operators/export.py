@@ -26,8 +26,9 @@ def index_first_seen(df: DataFrame, label: str, order_by: str) -> DataFrame:
     """(label BIGINT, label_id INT, first_row_no) for rows whose label is digits; ids in
     order of each label's smallest ``order_by``. One row per label, so the numbering
     window runs over a small table."""
-    firsts = (df.where(F.col(label).rlike(DIGITS))
-              .groupBy(F.col(label).cast("bigint").alias("label"))
+    # digits that do not fit a BIGINT are not an integer label either
+    firsts = (df.where(F.col(label).rlike(DIGITS) & F.col(label).try_cast("bigint").isNotNull())
+              .groupBy(F.col(label).try_cast("bigint").alias("label"))
               .agg(F.min(order_by).alias("first_row_no")))
     w = Window.orderBy("first_row_no", "label")
     return firsts.select("label", (F.row_number().over(w) - 1).cast("int").alias("label_id"),
@@ -55,7 +56,8 @@ def to_libsvm(df: DataFrame, features: list[str], label: str | None = None,
     for c in features:
         ok = feature_ok(c) if ok is None else ok & feature_ok(c)
     if label is not None:
-        ok = ok & F.coalesce(F.col(label).rlike(DIGITS), F.lit(False))
+        ok = ok & F.coalesce(F.col(label).rlike(DIGITS) & F.col(label).try_cast("bigint").isNotNull(),
+                             F.lit(False))
     ok = F.coalesce(ok, F.lit(False))
     valid = df.where(ok)
     invalid = df.where(~ok)
@@ -63,7 +65,7 @@ def to_libsvm(df: DataFrame, features: list[str], label: str | None = None,
         lines = valid.select(order_by, F.concat(F.lit("0"), libsvm_pairs(features)).alias("line"))
         return lines, invalid
     ids = bounded_broadcast(index_first_seen(valid, label, order_by).select("label", "label_id"))
-    lines = (valid.withColumn("_lab", F.col(label).cast("bigint"))
+    lines = (valid.withColumn("_lab", F.col(label).try_cast("bigint"))
              .join(ids, F.col("_lab") == ids["label"])
              .select(order_by, F.concat(F.col("label_id").cast("string"), libsvm_pairs(features)).alias("line")))
     return lines, invalid

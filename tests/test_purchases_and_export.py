@@ -101,3 +101,18 @@ def test_generators_are_repeatable_and_in_range(spark, data_root):
     s = buys.agg(F.min("cust_id"), F.max("cust_id"), F.min("trans_total"), F.max("trans_total"),
                  F.min("num_items"), F.max("num_items")).collect()[0]
     assert tuple(s) == (1, 100, 20, 2000, 1, 15)
+
+
+def test_libsvm_rules_on_odd_rows(spark):
+    from fieldwork.operators.export import to_libsvm
+    # made-up rows: labels with spaces, too many digits or none, bad numbers, zero variants
+    rows = [(1, "2", "0", "1.50", "NaN"), (2, "1", "", None, "-0.0e+00"), (3, " 1", "1", "1", "1"),
+            (4, "2", "1e", "1", "1"), (5, "99999999999999999999", "1", "1", "1"), (6, "7", "3", "0.0", "2.5e-1"),
+            (7, "", "1", "1", "1")]
+    df = spark.createDataFrame(rows, "row_no BIGINT, label STRING, a STRING, b STRING, c STRING")
+    lines, invalid = to_libsvm(df, ["a", "b", "c"], "label", "row_no")
+    got = {r.row_no: r.line for r in lines.collect()}
+    assert got == {1: "0 2:1.50 3:0.0", 2: "1", 6: "2 1:3 3:2.5e-1"}
+    assert sorted(r.row_no for r in invalid.collect()) == [3, 4, 5, 7]
+    unlabeled, _ = to_libsvm(df.drop("label"), ["a", "b", "c"], None, "row_no")
+    assert {r.row_no: r.line for r in unlabeled.collect()}[1] == "0 2:1.50 3:0.0"
