@@ -84,11 +84,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     MapReduce and Beyond", SoCC 2014) until every component is a star; this converges in
     O(log^2 n) rounds, each a few shuffles of the edge list, instead of one round per unit
     of graph diameter as label propagation needs."""
-    current = edges.select("src", "dst").checkpoint()
+    current = edges.select("src", "dst")
     for _ in range(max_rounds):
+        current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
             break
-        current = _small_star(_large_star(current)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     # converged: each component is a star around its smallest node

@@ -153,7 +153,8 @@ def contact_clusters(spark: SparkSession, data_dir: str, radius: float = RADIUS)
     # points without any edge are their own component
     node_comp = (ip.select("node").distinct().join(comp, "node", "left")
                  .select("node", F.coalesce("component", "node").alias("component")))
-    id_comp = ip.join(node_comp, "node").groupBy("id").agg(F.min("component").alias("component"))
+    id_comp = (ip.join(node_comp, "node").groupBy("id").agg(F.min("component").alias("component"))
+               .checkpoint())  # read by both branches below
     clusters = id_comp.groupBy("component").agg(F.min("id").alias("cluster_id"),
                                                   F.count(F.lit(1)).alias("cluster_size"))
     located_ids = id_comp.join(clusters, "component").select("id", "cluster_id", "cluster_size")
