@@ -50,9 +50,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
     m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # duplicates are harmless here: Small-Star takes minima and de-duplicates its output
     return (both.where(F.col("v") > F.col("u")).join(m, "u")
             .select(F.least("v", "m").alias("src"), F.greatest("v", "m").alias("dst"))
-            .where(F.col("src") != F.col("dst")).distinct())
+            .where(F.col("src") != F.col("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
