@@ -45,3 +45,24 @@ def test_sample_activated_default_size(spark, data_root):
     s = proximity.sample_activated_exact(spark, d)
     assert s.count() == (n_ids + 5) // 10
     assert s.select("id").distinct().count() == s.count()
+
+
+def test_seeded_values_are_uniform_and_cover_their_range(spark):
+    from fieldwork.functions.randomness import unit_hash, uniform_int
+    df = spark.range(0, 200_000)
+    u = df.select(F.floor(unit_hash("id", 7, "t") * 10).alias("b")).groupBy("b").count().collect()
+    shares = sorted(r["count"] / 200_000 for r in u)
+    assert len(shares) == 10 and shares[0] > 0.095 and shares[-1] < 0.105
+    ints = df.select(uniform_int("id", "x", 3, 7, 7).alias("v")).groupBy("v").count().collect()
+    assert sorted(r.v for r in ints) == [3, 4, 5, 6, 7]
+    other = df.select(uniform_int("id", "x", 3, 7, 8).alias("v"))
+    assert other.exceptAll(df.select(uniform_int("id", "x", 3, 7, 7).alias("v"))).count() > 0
+
+
+def test_output_paths(spark):
+    from fieldwork.session import checkpoint_root, output_path, scratch_path
+    root = checkpoint_root(spark)
+    assert root
+    assert output_path(spark, "job", "/somewhere/out/") == "/somewhere/out"
+    assert output_path(spark, "job").endswith("/job")
+    assert scratch_path(spark, "x") != scratch_path(spark, "x")
