@@ -232,6 +232,29 @@ def activation_receipt_delay(spark: SparkSession, data_dir: str, late_after_hour
             .withColumn("late_share", F.col("n_late") / F.col("n_rows")))
 
 
+
+def activation_contacts_by_day(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """An epidemic curve per UTC day: new_pairs, the (activated id, person id) pairs first
+    found that day (earliest activation of that id near that person), and newly_reached,
+    the people first within ``radius`` of any activation that day.
+
+    Activation rows are reduced to their earliest time per (id, point) before the point-level
+    grid join, so repeated activations cost nothing extra."""
+    acts = spatial.located(_activations(spark, data_dir)).groupBy("id", "x", "y") \
+        .agg(F.min("activated_at").alias("t"))
+    people = spatial.located(_persons(spark, data_dir)).select(F.col("id").alias("person_id"), "x", "y").distinct()
+    pairs = spatial.near_point_pairs(acts.select("x", "y").distinct(), people.select("x", "y").distinct(), radius)
+    timed = (pairs.join(acts.withColumnRenamed("x", "cx").withColumnRenamed("y", "cy"), ["cx", "cy"])
+             .join(people.withColumnRenamed("x", "px").withColumnRenamed("y", "py"), ["px", "py"])
+             .groupBy(F.col("id").alias("activated_id"), "person_id").agg(F.min("t").alias("t")))
+    new_pairs = timed.groupBy(utc_date("t").alias("day")).agg(F.count(F.lit(1)).alias("new_pairs"))
+    reached = (timed.groupBy("person_id").agg(F.min("t").alias("t"))
+               .groupBy(utc_date("t").alias("day")).agg(F.count(F.lit(1)).alias("newly_reached")))
+    return (new_pairs.join(reached, "day", "full")
+            .select("day", F.coalesce("new_pairs", F.lit(0)).cast("bigint").alias("new_pairs"),
+                    F.coalesce("newly_reached", F.lit(0)).cast("bigint").alias("newly_reached")))
+
+
 # --- expected-result SQL (DuckDB dialect over the input tables), used by the tests --------------
 
 _NEAR = ("(a.x - p.x)::BIGINT * (a.x - p.x) + (a.y - p.y)::BIGINT * (a.y - p.y) <= 36")
@@ -292,3 +315,13 @@ FROM r JOIN v USING (id)"""
 
 PERSON_EXPOSURE_COUNTS_SQL = f"""
 SELECT person_id AS id, count(*) AS n_activated_near FROM ({RADIUS_PAIRS_SQL}) GROUP BY person_id"""
+
+ACTIVATION_CONTACTS_BY_DAY_SQL = f"""
+WITH t AS (SELECT a.id AS activated_id, p.id AS person_id, min(a.activated_at) AS t
+           FROM activations a JOIN persons p ON {_NEAR} GROUP BY a.id, p.id),
+     np AS (SELECT t::DATE AS day, count(*) AS new_pairs FROM t GROUP BY 1),
+     nr AS (SELECT t::DATE AS day, count(*) AS newly_reached
+            FROM (SELECT person_id, min(t) AS t FROM t GROUP BY person_id) GROUP BY 1)
+SELECT coalesce(np.day, nr.day) AS day, coalesce(new_pairs, 0) AS new_pairs,
+       coalesce(newly_reached, 0) AS newly_reached
+FROM np FULL JOIN nr ON np.day = nr.day"""
