@@ -225,9 +225,11 @@ def evaluate_model(spark: SparkSession, data: DataFrame, name: str, out_base: st
         model = train_model(data, name, seed)
         test = data.where(F.col("split") == "test")
         scored = models.score(model, test).persist(StorageLevel.MEMORY_AND_DISK)
-        curve = metrics.threshold_curve(scored)
+        # one row per distinct test score; written and integrated, so computed once
+        curve = metrics.threshold_curve(scored).persist(StorageLevel.MEMORY_AND_DISK)
         curve.select(*_CURVE_COLS).write.mode("overwrite").parquet(f"{out_base}/{name}/curve")
         areas = metrics.curve_areas(curve).collect()[0]
+        curve.unpersist()
         if MODELS[name][0] in ("forest", "logistic"):
             train_pred = models.score(model, data.where(F.col("split") == "train"), kind="prediction")
             (metrics.weighted_metrics(train_pred).withColumn("split", F.lit("train"))
