@@ -78,3 +78,12 @@ def test_scored_rows_and_training_metrics(spark, data_root):
     assert m.split == "train" and m.accuracy >= 0.6
     assert m.weighted_tpr == pytest.approx(m.accuracy, abs=1e-9)
     assert m.weighted_recall == pytest.approx(m.accuracy, abs=1e-9)
+
+
+def test_customer_scoring_quality(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    s = churn.churn_customer_scoring(spark, d)
+    assert s.groupBy("customer_id").count().where("count > 1").count() == 0
+    a = metrics.curve_areas(metrics.threshold_curve(
+        s.select(F.col("churn_probability").alias("score"), "label"))).collect()[0]
+    assert a.auroc >= 0.65
