@@ -68,3 +68,22 @@ def test_radius_join_equals_brute_force(spark, centers, points):
     c = spark.createDataFrame(centers, P_SCHEMA)
     p = spark.createDataFrame(points, P_SCHEMA)
     assert {tuple(r) for r in spatial.radius_join(c, p).collect()} == brute_pairs(centers, points)
+
+
+flag_rows = st.lists(st.tuples(st.integers(1, 12), coords, coords, st.sampled_from(["yes", "no", "Yes", None])),
+                     min_size=0, max_size=25)
+
+
+@settings(max_examples=12, deadline=None)
+@given(flag_rows, rows)
+def test_counts_and_semi_join_equal_brute_force(spark, people, centers):
+    p = spark.createDataFrame(people, "id BIGINT, x INT, y INT, handshake STRING")
+    got = sorted(tuple(r) for r in spatial.neighbor_counts(p, F.col("handshake") == "yes").collect())
+    want = sorted(
+        (*f, sum(1 for q in people if None not in (q[1], q[2])
+                 and (f[1] - q[1]) ** 2 + (f[2] - q[2]) ** 2 <= 36))
+        for f in set(people) if f[3] == "yes" and None not in (f[1], f[2]))
+    assert got == want
+    c = spark.createDataFrame(centers, P_SCHEMA)
+    near = {r.id for r in spatial.near_any(p.drop("handshake"), c).collect()}
+    assert near == {b for _, b in brute_pairs(centers, [q[:3] for q in people])}
