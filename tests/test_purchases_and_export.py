@@ -116,3 +116,20 @@ def test_libsvm_rules_on_odd_rows(spark):
     assert sorted(r.row_no for r in invalid.collect()) == [3, 4, 5, 7]
     unlabeled, _ = to_libsvm(df.drop("label"), ["a", "b", "c"], None, "row_no")
     assert {r.row_no: r.line for r in unlabeled.collect()}[1] == "0 2:1.50 3:0.0"
+
+
+med_rows = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.integers(-50, 50))),
+                    min_size=1, max_size=60)
+
+
+@settings(max_examples=10, deadline=None)
+@given(med_rows)
+def test_exact_median_equals_python(spark, data):
+    import statistics
+    df = spark.createDataFrame(data, "num_items INT, trans_total INT")
+    got = {r.num_items: (r.min_total, r.max_total, r.median_total) for r in group_stats(df, exact=True).collect()}
+    want = {}
+    for g in {k for k, _ in data}:
+        vals = [v for k, v in data if k == g and v is not None]
+        want[g] = (min(vals), max(vals), float(statistics.median(vals))) if vals else (None, None, None)
+    assert got == want
