@@ -1,6 +1,7 @@
 """Curve metrics on the documented example, against Spark's evaluators, and the models."""
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -87,3 +88,15 @@ def test_customer_scoring_quality(spark, data_root):
     a = metrics.curve_areas(metrics.threshold_curve(
         s.select(F.col("churn_probability").alias("score"), "label"))).collect()[0]
     assert a.auroc >= 0.65
+
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 1)), min_size=1, max_size=80))
+def test_threshold_curve_equals_brute_force(spark, data):
+    rows = [(s / 20.0, float(l)) for s, l in data]
+    df = spark.createDataFrame(rows, "score DOUBLE, label DOUBLE")
+    got = {r.threshold: (r.tp, r.fp) for r in metrics.threshold_curve(df, buckets=4).collect()}
+    want = {t: (sum(1 for s, l in rows if s >= t and l == 1.0), sum(1 for s, l in rows if s >= t and l == 0.0))
+            for t in {s for s, _ in rows}}
+    assert got == want
