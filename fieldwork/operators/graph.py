@@ -49,7 +49,8 @@ def point_edges(people: DataFrame, radius: float = DEFAULT_RADIUS, id_col: str =
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # checkpointed, so that adaptive execution can split the rows of a centre with many links
+    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     # duplicates are harmless here: Small-Star takes minima and de-duplicates its output
     return (both.where(F.col("v") > F.col("u")).join(m, "u")
             .select(F.least("v", "m").alias("src"), F.greatest("v", "m").alias("dst"))
@@ -59,7 +60,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # orient every edge from the larger node u to the smaller node v
     d = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
+    m = d.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     j = d.join(m, "u")
     moved = j.select(F.least("v", "m").alias("src"), F.greatest("v", "m").alias("dst"))
     hub = m.select(F.col("m").alias("src"), F.col("u").alias("dst"))
@@ -77,7 +78,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge: (node, component), where component is
     the smallest node of its component.
 
@@ -85,13 +86,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     MapReduce and Beyond", SoCC 2014) until every component is a star; this converges in
     O(log^2 n) rounds, each a few shuffles of the edge list, instead of one round per unit
     of graph diameter as label propagation needs."""
-    current = edges.select("src", "dst")
-    for _ in range(max_rounds):
+    current = edges.select("src", "dst").checkpoint()
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # converged: each component is a star around its smallest node
     both = current.select(F.col("src").alias("node"), F.col("src").alias("c")).unionByName(
         current.select(F.col("dst").alias("node"), F.col("src").alias("c")))
