@@ -36,8 +36,8 @@ STEMS = range(4, 10)
 # Letters that digits and symbols stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
-#: Log probability of a symbol being punctuation, and least mean log probability of a read word.
-DROPPED, READABLE = -5.0, -4.5
+#: Log probability of a symbol or a digit being no letter, and least mean log probability of a word.
+DROPPED, DROPPED_DIGIT, READABLE = -5.0, -12.0, -4.5
 LETTERS = 128  # letters a to z and their accented forms below U+0180; 0 is any other character
 WORDS = re.compile(r"[^\W\d_]+")
 SPACED = re.compile(r"(?<!\S)(?:\S[ ]){3,}\S(?!\S)")
@@ -93,7 +93,7 @@ class Reader:
             letters = LOOKALIKES.get(char, char if char in self.code else "")
             options = [(x * k, 0.0) for x in letters for k in ((1,) if times == 1 else (1, 2))]
             if char not in self.code:
-                options.append(("", DROPPED if letters else 0.0))
+                options.append(("", 0.0 if not letters else DROPPED_DIGIT if char.isdigit() else DROPPED))
             reached: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, word) in paths.items():
                 for more, cost in options:
