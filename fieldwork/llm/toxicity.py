@@ -125,6 +125,7 @@ class StemCounter:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, known: frozenset[str] | None = None):
         self.reader, self.known, self.seen = Reader(grams, counts), known, {}
+        self.starts = {s[:STEMS[0]] for s in known or ()}  # most words share none of these
 
     def of_token(self, token: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
         found = self.seen.get(token)
@@ -132,7 +133,8 @@ class StemCounter:
             if len(self.seen) > 300_000:
                 self.seen.clear()
             each = [(w, tuple(s for s in stems(w) if self.known is None or s in self.known))
-                    for w in self.reader.words(token)]
+                    for w in self.reader.words(token)
+                    if self.known is None or f" {w} "[:STEMS[0]] in self.starts]
             found = self.seen[token] = tuple(x for x in each if x[1])
         return found
 
