@@ -3,8 +3,9 @@
 A character language model of the whole corpus reads disguised words (``1d10t``, ``i d i o t``,
 ``idiiiiot``): every character is a set of possible letters, and a Viterbi search picks the most
 likely word. Restored text is then scored by rules "at least k different words begin with this
-stem", each with the share of toxic documents among the labelled documents it applies to; the
-surest rule that applies gives the score.
+stem", each with the share of toxic documents among the labelled documents it applies to. The
+surest rule that applies counts, and an isotonic fit over the labelled documents turns it into
+the score.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,11 +188,12 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         ids = (labels.where(F.col("label") == label).select("id").distinct()
                .orderBy(F.xxhash64("id"), "id").limit(sample_rows))
         # at most sample_rows ids are sent to each executor
-        return docs.join(F.broadcast(ids), F.col(id_col) == F.col("id"), "left_semi").select(F.col(text_col).cast("string"))
+        return (docs.join(F.broadcast(ids), F.col(id_col) == F.col("id"), "left_semi")
+                .select(F.col(text_col).cast("string").alias("text")))
 
     n_toxic, n_clean = (min(totals.get(x, 0), sample_rows) for x in (1, 0))
     if not n_toxic:
-        return {"letters": model, "rules": {}, "base": 0.0}
+        return {"letters": model, "rules": {}, "base": 0.0, "steps": ([0.0], [0.0])}
     least = max(LEAST_DOCS, LEAST_SHARE * n_toxic)
     toxic = {(r["stem"], r["level"]): r["n"]
              for r in _rule_counts(sample(1), model, None).where(F.col("n") >= least).collect()}
@@ -206,20 +209,27 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         evidence = t * log(t / (t + c) / share) + (c * log(c / (t + c) / (1 - share)) if c else 0)
         if p > share and evidence > log(len(toxic)) + 4:
             rules[stem].append((level, p))
-    return {"letters": model, "rules": dict(rules), "base": share / 2}
+    found = {"letters": model, "rules": dict(rules), "base": share / 2, "steps": ([0.0, 1.0], [0.0, 1.0])}
+    # several rules together hold for more clean texts than each alone, so the score is fitted anew
+    scored = sample(1).select(F.lit(1.0).alias("label"), F.lit(1.0).alias("weight"), "text").unionAll(
+        sample(0).select(F.lit(0.0), F.lit(float(scale or 1)), "text")).withColumn("features", toxicity(found, "text"))
+    fit = IsotonicRegression(weightCol="weight").fit(scored.drop("text"))
+    return found | {"steps": (fit.boundaries.toArray().tolist(), fit.predictions.toArray().tolist())}
 
 
 def toxicity(model: dict, text: Column | str) -> Column:
     """The score, 0 to 1, of a text column; null and empty texts score as texts no rule fits."""
-    rules, base = model["rules"], model["base"]
+    rules, base, steps = model["rules"], model["base"], model["steps"]
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count_stems = StemCounter(*model["letters"], frozenset(rules))
         for texts in batches:
-            yield pa.array([max([base, *(p for stem, n in count_stems(t or "").items()
-                                         for level, p in rules[stem] if level <= n)])
-                            for t in texts.to_pylist()], pa.float64())
+            surest = np.array([max([base, *(p for stem, n in count_stems(t or "").items()
+                                            for level, p in rules[stem] if level <= n)])
+                               for t in texts.to_pylist()], np.float64)
+            # a small part of the rule's own figure keeps the order within a step
+            yield pa.array(0.98 * np.interp(surest, *steps) + 0.02 * surest)
 
     return score(text)
 
