@@ -58,16 +58,17 @@ def reply_threads(messages: DataFrame) -> DataFrame:
     nothing; repeated rows stay repeated; a row without conv_id or turn is a thread of its own;
     other columns are left out."""
     parents = _parents(messages).checkpoint()
-    above = parents.select("conv_id", "turn", F.col("parent").alias("top"), F.lit(1).alias("depth"))
-    while True:  # each round doubles the answers that are stepped over
-        higher = above.select("conv_id", F.col("turn").alias("top"), F.col("top").alias("higher"),
-                              F.col("depth").alias("more"))
-        above = (above.join(higher, ["conv_id", "top"], "left")
-                 .select("conv_id", "turn", F.coalesce("higher", "top").alias("top"),
-                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                         F.col("more").isNotNull().alias("moved")).checkpoint())
-        if above.where("moved").isEmpty():
-            break
+    open_ends = parents.select("conv_id", "turn", F.col("parent").alias("top"), F.lit(1).alias("depth"))
+    above = open_ends.limit(0)  # messages whose thread is known
+    while not open_ends.isEmpty():  # each round doubles the answers that are stepped over
+        higher = above.unionAll(open_ends).select("conv_id", F.col("turn").alias("top"), F.col("top").alias("higher"),
+                                                  F.col("depth").alias("more"))
+        stepped = (open_ends.join(higher, ["conv_id", "top"], "left")
+                   .select("conv_id", "turn", F.coalesce("higher", "top").alias("top"),
+                           (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                           F.col("more").isNotNull().alias("open")).checkpoint())
+        above = above.unionAll(stepped.where("not open").drop("open"))
+        open_ends = stepped.where("open").drop("open")
     placed = parents.join(above, ["conv_id", "turn"]).checkpoint()
     return (messages.select("conv_id", "turn", "role", own_text(F.col("text")).alias("text"))
             .join(placed, ["conv_id", "turn"], "left")
