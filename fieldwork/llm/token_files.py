@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -15,31 +16,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 END_ID = 0
 #: Encoded pieces that a worker remembers; beyond that it starts afresh.
 REMEMBERED = 400_000
 # A byte-level tokenizer never joins a word to the one before it when a single space lies between.
 PIECES = re.compile(r"(?<=\S)(?= \S)")
+WIDE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
+LETTERS = "".join(chr(c) for c in range(0x100) if chr(c).isalpha() and c not in b"\xaa\xb5\xba")
+WORD = re.compile(f" ?[{LETTERS}]+")
+SENTENCE_END = re.compile(f"( ?[{LETTERS}]+)([,.])(?:(\n)([{LETTERS}]+))?")
 
 
 class PieceEncoder(dict):
-    """Token ids of space-separated pieces, as little-endian 32-bit integers."""
+    """Token ids, as little-endian 32-bit integers, of the pieces that follow a single space."""
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        # how the tokenizer spells the UTF-8 bytes of a character
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelt = str.maketrans({c: spelling(c)[0][0] for c in f" {LETTERS}"})
+        self.marks = {c: self.ids(c) for c in (",", ".", "\n")}
+
+    def ids(self, text: str) -> bytes:
+        if WORD.fullmatch(text):  # needs no splitting, so the model alone gives the same ids sooner
+            return array("I", [t.id for t in self.model.tokenize(text.translate(self.spelt))]).tobytes()
+        if end := SENTENCE_END.fullmatch(text):  # always split between these parts
+            word, mark, line_break, following = end.groups()
+            known = self[word[1:]] if word[0] == " " else self.ids(word)
+            return known + self.marks[mark] + (self.marks[line_break] + self.ids(following) if line_break else b"")
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = found = np.array(ids, "<u4").tobytes()
+        self[piece] = found = self.ids(f" {piece}")
         return found
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text, as the tokenizer gives them, and the end id."""
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, PIECES.split(text))) + END_ID.to_bytes(4, "little")
+        if WIDE_SPACE.search(text):
+            first, *others = PIECES.split(text)
+            others = [piece[1:] for piece in others]
+        else:
+            first, *others = text.split(" ")
+        return b"".join([self.ids(first), *map(self.__getitem__, others), END_ID.to_bytes(4, "little")])
 
 
 @lru_cache(maxsize=1)

@@ -132,7 +132,7 @@ class StemCounter:
     def of_token(self, token: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
         found = self.seen.get(token)
         if found is None:
-            if len(self.seen) > 300_000:
+            if len(self.seen) > (50_000 if self.known is None else 200_000):  # all stems take more room
                 self.seen.clear()
             each = [(w, tuple(s for s in stems(w) if self.known is None or s in self.known))
                     for w in self.reader.words(token)
@@ -163,7 +163,7 @@ def _rule_counts(texts: DataFrame, model: tuple, known: frozenset[str] | None) -
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 total.update((s, k) for s, n in count_stems(text or "").items() for k in LEVELS if k <= n)
-                if len(total) > 500_000:
+                if len(total) > 200_000:
                     yield out()
                     total.clear()
         yield out()
