@@ -15,6 +15,9 @@ from fieldwork.sources import read_table
 #: Environment variable with the folder of tokenizer definitions, and the definition used.
 TOKENIZER_DIR, TOKENIZER = "TOKENIZER_DIR", "byte_bpe_50k.json"
 
+#: Most documents labelled good that trusted n-grams are counted in, those whose ids hash lowest.
+TRUSTED_ROWS = 50_000
+
 
 def _third(doc_id: str = "doc_id") -> Column:
     """0, 1 or 2 by a checksum of the id; documents of 1 are held out from learning."""
@@ -70,8 +73,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts and verdict; documents labelled good are the trusted ones."""
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    ratios = quality.log_ratios(docs.join(good, "doc_id", "left_semi"), docs)
+    good = (read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS))
+    # at most TRUSTED_ROWS ids are sent to each executor, so no text is shuffled
+    ratios = quality.log_ratios(docs.join(F.broadcast(good), "doc_id", "left_semi"), docs)
     return quality.judge(docs, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr")
 
