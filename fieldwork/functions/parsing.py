@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DIGITS = r"^[0-9]+$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DIGITS = r"^[0-9]+\z"
 # Unicode White_Space characters: tab..carriage return, space, next line, no-break space,
 # ogham space mark, en quad..hair space, line and paragraph separators, narrow no-break
 # space, medium mathematical space, ideographic space.

@@ -14,7 +14,8 @@ def write_clean_and_quarantine(status: DataFrame, base: str, status_col: str = "
     rows read back."""
     spark = status.sparkSession
     status.write.mode("overwrite").partitionBy(status_col).parquet(f"{base}/all")
-    written = spark.read.parquet(f"{base}/all")
+    # the schema is given, as an empty table leaves no file to infer it from
+    written = spark.read.schema(status.schema).parquet(f"{base}/all")
     good = written.where(F.col(status_col) == ok)
     good.drop(status_col).write.mode("overwrite").parquet(f"{base}/clean")
     written.where(F.col(status_col) != ok).write.mode("overwrite").parquet(f"{base}/quarantine")

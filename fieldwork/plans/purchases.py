@@ -3,7 +3,7 @@
 The report chain is T1 (filtered purchases) -> T2 (amount statistics per item count) and
 T3 (spend per young customer) -> T4 (dominance pairs among T3). Each table can be built on
 its own (composed lazily from the inputs) or by :func:`purchase_report_chain`, which hands
-tables on as headerless CSV like the original batch jobs and publishes all four only when
+tables on as headerless CSV and publishes all four only when
 every step succeeded.
 """
 
