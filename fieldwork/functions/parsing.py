@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# (?![\s\S]) is the very end of a text, where $ would allow a line break.
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-DIGITS = r"^[0-9]+\z"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
+DIGITS = r"^[0-9]+(?![\s\S])"
 # Unicode White_Space characters: tab..carriage return, space, next line, no-break space,
 # ogham space mark, en quad..hair space, line and paragraph separators, narrow no-break
 # space, medium mathematical space, ideographic space.
