@@ -14,7 +14,7 @@ import importlib
 
 from fieldwork.session import build_session
 
-MODULES = ["proximity", "purchases", "churn", "text", "export", "generate"]
+MODULES = ["proximity", "purchases", "visits", "churn", "text", "export", "generate"]
 
 
 def find_job(name: str):

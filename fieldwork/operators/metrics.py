@@ -20,7 +20,7 @@ def _div(a, b):
 
 
 def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label",
-                    buckets: int = 64) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """One row per distinct score: threshold, tp, fp, tpr, fpr, precision, f1 with
     f1 = 2 tp / (tp + fp + P). Divisions by zero give null. Label 1 is positive."""
     pos = (F.col(label) == 1).cast("long")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def _bucketize(df: DataFrame, col: str, buckets: int, out: str, rel_error: float = 0.001) -> DataFrame:
+def _bucketize(df: DataFrame, col: str, buckets: int, out: str) -> DataFrame:
+    rel_error = min(0.001, 0.1 / buckets)  # well below the share of one bucket
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_v")) \
         .approxQuantile("_v", probs, rel_error) if buckets > 1 else []
@@ -31,7 +32,7 @@ def _bucketize(df: DataFrame, col: str, buckets: int, out: str, rel_error: float
 
 def running_aggregate(df: DataFrame, value, order: list[tuple[str, bool]], out,
                       how: str = "sum", partition_by: list[str] | None = None,
-                      buckets: int = 64, inclusive: bool = True) -> DataFrame:
+                      buckets: int | None = None, inclusive: bool = True) -> DataFrame:
     """Append ``out`` = running ``how`` ('sum' or 'max') of ``value`` over rows ordered by
     ``order`` [(column, ascending), ...] within ``partition_by``. ``value`` and ``out`` may
     be lists, to scan several columns in the same pass. Rows tied on the whole ordering are
@@ -39,7 +40,9 @@ def running_aggregate(df: DataFrame, value, order: list[tuple[str, bool]], out,
     ``inclusive=False`` the row's own value is left out (null when nothing precedes it for
     'max', 0 for 'sum').
 
-    The first ordering column also defines the range buckets."""
+    The first ordering column also defines the range buckets, one per shuffle partition unless
+    ``buckets`` is given."""
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     values = [value] if isinstance(value, str) else list(value)
@@ -76,3 +79,12 @@ def running_aggregate(df: DataFrame, value, order: list[tuple[str, bool]], out,
             results[o] = F.greatest(f"_off{i}", f"_run{i}")
     drop = ["_bk"] + [f"_run{i}" for i in range(len(values))] + [f"_off{i}" for i in range(len(values))]
     return joined.withColumns(results).drop(*drop)
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: list[int]) -> list:
+    """The values at the given ranks (from 1) when the non-null values of a numeric column are
+    sorted, repeats included; None beyond the last rank."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_aggregate(counts, "_n", [(column, True)], "_upto")
+    found = upto.agg(*[F.min(F.when(F.col("_upto") >= r, F.col(column))).alias(f"r{i}") for i, r in enumerate(ranks)])
+    return list(found.first())

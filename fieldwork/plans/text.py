@@ -52,6 +52,27 @@ def top_words_approx(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
                       F.col("count").alias("approx_count"))
 
 
+def keywords(lines: DataFrame, k: int = 10, file: str = "file_name", text: str = "line") -> DataFrame:
+    """The k words of each file with the highest n * ln(files / files holding the word), ranked;
+    words that every file holds are left out."""
+    counts = (lines.select(file, F.explode(line_tokens(text)).alias("word")).where("word <> ''")
+              .groupBy(file, "word").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    files = counts.select(file).distinct().count()
+    # both sides are checkpointed, so that adaptive execution can split the rows of a common word
+    spread = (counts.groupBy("word").agg(F.count(F.lit(1)).alias("held_by"))
+              .where(F.col("held_by") < files).checkpoint())
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(files) / F.col("held_by")))
+    # equal scores may differ in their last digits, so they are compared rounded
+    best = Window.partitionBy(file).orderBy(F.round(F.log("score"), 9).desc(), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(file, "rank", "word", "n", "score"))
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best set each text file apart from the others."""
+    return keywords(_lines(spark, data_dir))
+
+
 # --- expected-result SQL (DuckDB dialect), used by the tests -------------------------------------
 
 _TOKENS_SQL = """
@@ -69,3 +90,13 @@ WORD_COUNT_SQL = f"SELECT token AS word, count(*) AS count FROM ({_TOKENS_SQL})
 TOP_WORDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY count DESC, word)::INT AS rank, word, count AS approx_count
 FROM ({WORD_COUNT_SQL}) ORDER BY rank LIMIT 100"""
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT file_name, token AS word, count(*) AS n FROM ({_TOKENS_SQL}) WHERE token <> '' GROUP BY ALL),
+spread AS (SELECT word, count(*) AS held_by FROM counts GROUP BY word),
+scored AS (
+  SELECT file_name, word, n, n * ln((SELECT count(DISTINCT file_name) FROM counts) / held_by) AS score
+  FROM counts JOIN spread USING (word))
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY round(ln(score), 9) DESC, word)::INT AS rank,
+       word, n, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10"""

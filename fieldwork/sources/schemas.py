@@ -27,6 +27,8 @@ HANDSHAKE = _schema(
 SHOPPERS = _schema("id BIGINT, name STRING, age INT, country_code INT, salary INT")
 PURCHASES = _schema(
     "trans_id BIGINT, cust_id BIGINT, trans_total INT, num_items INT, trans_desc STRING")
+PURCHASE_TIMES = _schema("trans_id BIGINT, purchased_at TIMESTAMP")
+POSITION_UPDATES = _schema("id BIGINT, x INT, y INT, moved_at TIMESTAMP, received_at TIMESTAMP")
 ECOMMERCE = _schema(
     "row_id BIGINT, customer_id BIGINT, purchase_date TIMESTAMP, product_category STRING, "
     "product_price STRING, quantity STRING, total_purchase_amount STRING, "
@@ -52,6 +54,8 @@ SCHEMAS = {
     "activations": ACTIVATIONS,
     "shoppers": SHOPPERS,
     "purchases": PURCHASES,
+    "purchase_times": PURCHASE_TIMES,
+    "position_updates": POSITION_UPDATES,
     "ecommerce": ECOMMERCE,
     "text_lines": TEXT_LINES,
     "numeric_rows": NUMERIC_ROWS,

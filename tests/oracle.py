@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["persons", "activations", "shoppers", "purchases", "ecommerce", "text_lines",
-          "numeric_rows", "name_pool", "desc_pool"]
+          "numeric_rows", "name_pool", "desc_pool", "purchase_times", "position_updates"]
 
 
 def data_root() -> str:

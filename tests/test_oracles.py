@@ -3,7 +3,7 @@ and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from fieldwork.plans import churn, export, proximity, purchases, text
+from fieldwork.plans import churn, export, proximity, purchases, text, visits
 from tests.oracle import compare, duck
 
 CASES = [
@@ -52,6 +52,10 @@ CASES = [
     (churn.age_score_curve_areas, churn.AGE_SCORE_CURVE_AREAS_SQL),
     (churn.age_rule_weighted_metrics, churn.AGE_RULE_WEIGHTED_METRICS_SQL),
     (churn.churn_by_age_band, churn.CHURN_BY_AGE_BAND_SQL),
+    (visits.purchases_sessionize, visits.PURCHASES_SESSIONIZE_SQL),
+    (visits.customer_rfm_scores, visits.CUSTOMER_RFM_SCORES_SQL),
+    (visits.basket_association_rules, visits.BASKET_ASSOCIATION_RULES_SQL),
+    (text.file_keywords, text.FILE_KEYWORDS_SQL),
     (text.word_count, text.WORD_COUNT_SQL),
     (text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     (text.top_words_approx, text.TOP_WORDS_SQL),

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldwork.functions.tokens import line_tokens
 from fieldwork.plans import ingest, text
+from fieldwork.plans.ingest import read_raw_csv
 from fieldwork.sources.files import read_csv, read_text_files, write_csv, write_lines
 from fieldwork.sources.schemas import PURCHASES
 
@@ -70,3 +72,17 @@ def test_top_words_bounds(spark, data_root):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     for r in top:
         assert r.approx_count == exact[r.word]
+
+
+def test_csv_keeps_every_text(spark, tmp_out):
+    # awkward texts made up for the test
+    texts = ["a\nb", "a\r\nb", "a\rb", "\n", 'say "hi"', '"', "\\", 'x\\"y', "a,b", " pad ", "", None, "é\t", '\\"', "#c", "\n\n"]
+    df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "n INT, t STRING, m INT")
+    write_csv(df, f"{tmp_out}/plain")
+    write_csv(df, f"{tmp_out}/named", header=True)
+    assert [tuple(r) for r in read_csv(spark, f"{tmp_out}/plain", df.schema).orderBy("n").collect()] == \
+        [(i, t, i) for i, t in enumerate(texts)]
+    raw = read_raw_csv(spark, f"{tmp_out}/named", f"{tmp_out}/plain", df.columns)
+    want = sorted((str(i), repr(t), str(i)) for i, t in enumerate(texts))
+    for reading in ("named", "positional"):
+        assert sorted((r.n, repr(r.t), r.m) for r in raw.where(F.col("reading") == reading).collect()) == want
