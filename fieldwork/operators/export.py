@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fieldwork.functions.parsing import DECIMAL_LITERAL, DIGITS
-from fieldwork.operators.joins import bounded_broadcast
 
 
 def feature_ok(c) -> F.Column:
@@ -64,7 +63,7 @@ def to_libsvm(df: DataFrame, features: list[str], label: str | None = None,
     if label is None:
         lines = valid.select(order_by, F.concat(F.lit("0"), libsvm_pairs(features)).alias("line"))
         return lines, invalid
-    ids = bounded_broadcast(index_first_seen(valid, label, order_by).select("label", "label_id"))
+    ids = index_first_seen(valid, label, order_by).select("label", "label_id")
     lines = (valid.withColumn("_lab", F.col(label).try_cast("bigint"))
              .join(ids, F.col("_lab") == ids["label"])
              .select(order_by, F.concat(F.col("label_id").cast("string"), libsvm_pairs(features)).alias("line")))

@@ -1,8 +1,8 @@
 """Feature preparation for the churn models: numeric parsing, missing-value filling,
 frequency-ordered category indexes, one-hot arrays and assembled feature arrays.
 
-Category indexes are small tables (one row per distinct value) joined back to the rows;
-their size is checked before they are broadcast.
+Category indexes are small tables (one row per distinct value) joined back to the rows; Spark
+broadcasts them when their measured size allows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fieldwork.functions.parsing import parse_decimal
-from fieldwork.operators.joins import bounded_broadcast
 
 NUMERIC_TEXT = ("product_price", "quantity", "customer_age", "returns", "churn")
 FEATURES = ("product_price", "quantity", "customer_age", "returns")
@@ -56,8 +55,8 @@ def category_indexes(df: DataFrame, cols) -> DataFrame:
 def one_hot(df: DataFrame, cols=CATEGORICAL, names: dict | None = None) -> DataFrame:
     """Append for each column a one-hot ARRAY<DOUBLE> of width k-1 (the last index is all
     zeros), with indexes fitted on ``df`` itself. Rows with a null in any of ``cols`` are
-    left out. The indexes of all columns come from one pass and are materialised once;
-    each is a small table joined back by broadcast after its size is checked."""
+    left out. The indexes of all columns come from one pass and are materialised once
+    and joined back; the arrays are built after the join, so none is shuffled or broadcast."""
     names = names or VECTOR_NAMES
     cond = None
     for c in cols:
@@ -68,9 +67,8 @@ def one_hot(df: DataFrame, cols=CATEGORICAL, names: dict | None = None) -> DataF
         vec = F.transform(F.sequence(F.lit(0), F.col("k") - 2),
                           lambda i: F.when(i == F.col("idx"), F.lit(1.0)).otherwise(F.lit(0.0)))
         vec = F.when(F.col("k") > 1, vec).otherwise(F.array().cast("array<double>"))
-        table = (indexes.where(F.col("column") == c)
-                 .select(F.col("value").alias(c), vec.alias(names[c])))
-        rows = rows.join(bounded_broadcast(table), c)
+        table = indexes.where(F.col("column") == c).select(F.col("value").alias(c), "idx", "k")
+        rows = rows.join(table, c).withColumn(names[c], vec).drop("idx", "k")
     return rows
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.randomness import cycle_pos, uniform_int
-from fieldwork.operators.joins import bounded_broadcast
 
 
 def _ids(spark: SparkSession, n: int, name: str, partitions: int | None) -> DataFrame:
@@ -23,7 +22,7 @@ def _cycled(df: DataFrame, key: str, vocab: DataFrame, value: str, out: str) ->
     size = vocab.count()
     if size == 0:
         raise ValueError("the vocabulary is empty")
-    table = bounded_broadcast(vocab.select(F.col("pos").alias("_pos"), F.col(value).alias(out)))
+    table = vocab.select(F.col("pos").alias("_pos"), F.col(value).alias(out))
     return (df.withColumn("_pos", cycle_pos(key, F.lit(size)).cast("int"))
             .join(table, "_pos").drop("_pos"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.timeparts import utc_date
-from fieldwork.operators import graph, spatial
+from fieldwork.operators import exposure, graph, spatial
 from fieldwork.operators.quality import write_clean_and_quarantine
 from fieldwork.operators.sampling import sample_exact
 from fieldwork.session import output_path
@@ -50,22 +50,11 @@ def near_activated_ids(spark: SparkSession, data_dir: str, radius: float = RADIU
     return spark.read.text(path).select(F.col("value").cast("bigint").alias("id"))
 
 
-def approx_near_activated_count(spark: SparkSession, data_dir: str, radius: float = RADIUS,
-                                rsd: float = 0.01, exact_below: int = 5_000) -> DataFrame:
-    """Estimated number of distinct people within ``radius`` of any activated person.
-
-    HyperLogLog++ (relative standard deviation ``rsd``) over the ids standing on near
-    points, in one pass without a distinct shuffle. When the estimate is small the count is
-    redone exactly, which is cheap at that size."""
-    persons = _persons(spark, data_dir)
-    near_pts = (spatial.near_point_pairs(spatial.distinct_points(_activations(spark, data_dir)),
-                                         spatial.distinct_points(persons), radius)
-                .select(F.col("px").alias("x"), F.col("py").alias("y")).distinct())
-    near_rows = spatial.located(persons).join(near_pts, ["x", "y"], "left_semi")
-    est = near_rows.agg(F.approx_count_distinct("id", rsd).alias("n")).collect()[0]["n"]
-    if est < exact_below:
-        est = near_rows.select("id").distinct().count()
-    return spark.createDataFrame([(int(est),)], "n_near BIGINT")
+def approx_near_activated_count(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """Number of distinct people within ``radius`` of any activated person. Near points are found
+    before people, so the exact count costs little more than an estimate."""
+    near = spatial.near_any(_persons(spark, data_dir), _activations(spark, data_dir), radius)
+    return near.agg(F.count("id").alias("n_near"))
 
 
 def filter_handshake_yes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +244,22 @@ def activation_contacts_by_day(spark: SparkSession, data_dir: str, radius: float
                     F.coalesce("newly_reached", F.lit(0)).cast("bigint").alias("newly_reached")))
 
 
+def exposure_notifications(spark: SparkSession, data_dir: str, radius: float = RADIUS,
+                           out_dir: str | None = None) -> DataFrame:
+    """Everyone who was near an activated person at the moment of activation, where they had moved
+    to by then, unless already activated themselves. People with an email are written to
+    ``out_dir``/notify and those without one to ``out_dir``/no_email."""
+    persons = _persons(spark, data_dir)
+    found = exposure.exposed(persons, read_table(spark, data_dir, "position_updates"),
+                             _activations(spark, data_dir), radius)
+    emails = persons.groupBy(F.col("id").alias("person_id")).agg(F.min("email").alias("email"))
+    path = output_path(spark, "exposure_notifications", out_dir)
+    rows = found.join(emails, "person_id").checkpoint()
+    rows.where("email IS NOT NULL").write.mode("overwrite").parquet(f"{path}/notify")
+    rows.where("email IS NULL").write.mode("overwrite").parquet(f"{path}/no_email")
+    return rows
+
+
 # --- expected-result SQL (DuckDB dialect over the input tables), used by the tests --------------
 
 _NEAR = ("(a.x - p.x)::BIGINT * (a.x - p.x) + (a.y - p.y)::BIGINT * (a.y - p.y) <= 36")
@@ -325,3 +330,22 @@ WITH t AS (SELECT a.id AS activated_id, p.id AS person_id, min(a.activated_at) A
 SELECT coalesce(np.day, nr.day) AS day, coalesce(new_pairs, 0) AS new_pairs,
        coalesce(newly_reached, 0) AS newly_reached
 FROM np FULL JOIN nr ON np.day = nr.day"""
+
+EXPOSURE_NOTIFICATIONS_SQL = """
+WITH moves AS (SELECT DISTINCT id, x, y, moved_at FROM position_updates WHERE x IS NOT NULL AND y IS NOT NULL),
+moments AS (
+  SELECT id, moved_at, lead(moved_at) OVER (PARTITION BY id ORDER BY moved_at) AS next
+  FROM (SELECT DISTINCT id, moved_at FROM moves)),
+places AS (
+  SELECT m.id, x, y, moved_at AS since, next FROM moves m JOIN moments USING (id, moved_at)
+  UNION ALL
+  SELECT p.id, x, y, NULL, (SELECT min(moved_at) FROM moves m WHERE m.id = p.id) FROM persons p),
+own AS (SELECT id, min(activated_at) AS at_first FROM activations GROUP BY id)
+SELECT p.id AS person_id, min(a.activated_at) AS first_exposed_at, count(DISTINCT a.id) AS n_sources,
+       (SELECT min(email) FROM persons e WHERE e.id = p.id) AS email
+FROM places p JOIN activations a
+  ON (a.x - p.x) ** 2 + (a.y - p.y) ** 2 <= 36 AND a.x BETWEEN p.x - 6 AND p.x + 6 AND a.id <> p.id
+ AND (p.since IS NULL OR a.activated_at >= p.since) AND (p.next IS NULL OR a.activated_at < p.next)
+LEFT JOIN own o ON o.id = p.id
+WHERE p.id IN (SELECT id FROM persons) AND (o.at_first IS NULL OR o.at_first > a.activated_at)
+GROUP BY p.id"""

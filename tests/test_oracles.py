@@ -20,6 +20,7 @@ CASES = [
     (proximity.persons_validate_quarantine, proximity.PERSONS_VALIDATE_SQL),
     (proximity.person_exposure_counts, proximity.PERSON_EXPOSURE_COUNTS_SQL),
     (proximity.activation_contacts_by_day, proximity.ACTIVATION_CONTACTS_BY_DAY_SQL),
+    (proximity.exposure_notifications, proximity.EXPOSURE_NOTIFICATIONS_SQL),
     (purchases.t1_purchases_by_customer, purchases.T1_PURCHASES_BY_CUSTOMER_SQL),
     (purchases.t1_purchases_by_amount, purchases.T1_PURCHASES_BY_AMOUNT_SQL),
     (purchases.t2_amount_stats_exact, purchases.T2_AMOUNT_STATS_EXACT_SQL),

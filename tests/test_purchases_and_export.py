@@ -2,6 +2,7 @@
 report chain, LIBSVM output readable by Spark, and the generators."""
 
 import math
+import random
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -64,13 +65,40 @@ def test_dominance_pairs_equal_brute_force(spark, data):
     assert got == want
 
 
+def test_dominance_counts_equal_brute_force(spark):
+    # made-up customers: ties, nulls, repeated ids and more distinct ages than any real table
+    rng = random.Random(5)
+    rows = [(rng.randrange(250), f"n{i}", rng.choice([i * 1000 - 9000, rng.randrange(30)]),
+             rng.choice([None, *range(-5, 40)]), rng.randrange(20)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id BIGINT, name STRING, age INT, total BIGINT, num_items BIGINT")
+
+    def beats(a, b):
+        return a[0] != b[0] and None not in (a[3], b[3]) and a[2] < b[2] and a[3] > b[3] and a[4] > b[4]
+
+    want = {r[1]: (sum(beats(r, b) for b in rows), sum(beats(a, r) for a in rows)) for r in rows}
+    got = {r.name: (r.n_dominated, r.n_dominated_by) for r in dominance.dominance_counts(df).collect()}
+    assert got == want
+    assert {r.name for r in dominance.skyline(df).collect()} == {n for n, (_, by) in want.items() if not by}
+
+
+def test_dominance_with_many_key_values(spark):
+    n = 12_000  # totals rise with age, but for every thousandth customer, who outspends all younger and older ones
+    total = F.when(F.col("id") % 1000 == 0, F.lit(n)).otherwise(F.col("id"))
+    df = spark.range(n).select("id", F.col("id").cast("int").alias("age"), total.alias("total"))
+    want = {(a, b) for a in range(0, n, 1000) for b in range(a + 1, n) if b % 1000}
+    pairs = dominance.dominance_pairs(df, greater=("total",)).select("id1", "id2").collect()
+    assert {tuple(r) for r in pairs} == want and len(pairs) == len(want)
+    counts = dominance.dominance_counts(df, ("id",), greater=("total",))
+    assert counts.agg(F.sum("n_dominated"), F.sum("n_dominated_by")).first() == (len(want), len(want))
+
+
 def test_report_chain_counts(spark, data_root, tmp_out):
     d = f"{data_root}/sf0.001"
     got = {r.table_name: r.row_count for r in purchases.purchase_report_chain(spark, d, tmp_out).collect()}
     assert got["t1"] == purchases.t1_by_customer(read_table(spark, d, "purchases")).count()
     assert got["t3"] == purchases.t3_young_customer_totals(spark, d).count()
     assert got["t4"] == purchases.t4_dominance_pairs(spark, d).count()
-    assert got["t2"] == 16 or got["t2"] > 0
+    assert got["t2"] == purchases.t1_by_customer(read_table(spark, d, "purchases")).select("num_items").distinct().count()
 
 
 def test_libsvm_lines_load_in_spark(spark, data_root, tmp_out):
