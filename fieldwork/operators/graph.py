@@ -102,27 +102,22 @@ def bfs_hops(start_ids: DataFrame, people: DataFrame, radius: float = DEFAULT_RA
 
     Breadth-first: each round maps the frontier's ids to points, steps to neighbouring
     points over a precomputed point adjacency, maps back to ids and removes ids already
-    reached. Each new level is checkpointed once; the reached set is the union of the
-    levels, so no round rewrites earlier ones."""
-    # The large tables are hash-partitioned on their join keys before they are
-    # checkpointed (a checkpoint keeps its partitioning), so each round shuffles only the
-    # frontier, never these tables.
-    ip = id_points(people, id_col)
-    ip_by_id = ip.repartition("id").checkpoint()
-    ip_by_node = ip.repartition("node").checkpoint()
+    reached. Being near is mutual, so those can only be in the last two levels and earlier
+    ones are not read again. Each new level is checkpointed once."""
+    ip = id_points(people, id_col).checkpoint()
     pts = located(people).select("x", "y").distinct()
     adjacency = (near_point_pairs(pts, pts, radius)
                  .select(point_node("cx", "cy").alias("node"), point_node("px", "py").alias("next"))
-                 .repartition("node").checkpoint())
+                 .checkpoint())
     frontier = start_ids.select(F.col(id_col).alias("id")).distinct().checkpoint()
     levels = [frontier.withColumn("hop", F.lit(1))]
     hop = 1
     while max_hops is None or hop < max_hops:
         hop += 1
-        reached = _union_all(levels).select("id")
-        nxt_nodes = (frontier.join(ip_by_id, "id").select("node")
+        reached = _union_all(levels[-2:]).select("id")
+        nxt_nodes = (frontier.join(ip, "id").select("node")
                      .join(adjacency, "node").select(F.col("next").alias("node")).distinct())
-        frontier = (nxt_nodes.join(ip_by_node, "node").select("id")
+        frontier = (nxt_nodes.join(ip, "node").select("id")
                     .join(reached, "id", "left_anti").distinct().checkpoint())
         if frontier.isEmpty():
             break
