@@ -14,7 +14,6 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from fieldwork.operators.features import CATEGORICAL, FEATURES
 
@@ -57,13 +56,9 @@ def classifier(algorithm: str, label: str = "label", seed: int = 7):
 
 def fit_classifier(train: DataFrame, algorithm: str, features=FEATURES, categorical=(),
                    label: str = "label", seed: int = 7) -> PipelineModel:
-    """Fit encoders and the classifier on ``train``."""
-    pipe = Pipeline(stages=[*feature_pipeline(features, categorical), classifier(algorithm, label, seed)])
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return pipe.fit(cached)
-    finally:
-        cached.unpersist()
+    """Fit encoders and the classifier on ``train``. The classifiers keep their own compact copy
+    of the assembled rows while they iterate, so ``train`` itself is read only a few times."""
+    return Pipeline(stages=[*feature_pipeline(features, categorical), classifier(algorithm, label, seed)]).fit(train)
 
 
 def score(model: PipelineModel, df: DataFrame, keep=("row_id",), label: str = "label",

@@ -9,7 +9,7 @@ so they are repeatable on any cluster and equal row ids share a side.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.parsing import parse_decimal
@@ -200,12 +200,16 @@ def age_rule_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- trained models -----------------------------------------------------------------------
 
-def model_data(spark: SparkSession, data_dir: str, mixed: bool, seed: int = SEED) -> DataFrame:
+def _model_columns(df: DataFrame, *others: str | Column) -> DataFrame:
+    """What the classifiers read of cleaned rows, the label and ``others``."""
+    return df.select("row_id", *fx.FEATURES, *fx.CATEGORICAL, F.col("churn").alias("label"), *others)
+
+
+def model_data(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Cleaned rows with label and split. Every model sees the same rows, so test sets are
     comparable; in mixed models a missing category falls into the extra slot that also
     takes categories unseen in training."""
-    df = cleaned(_ecommerce(spark, data_dir)).withColumn("label", F.col("churn"))
-    return with_split(df, seed)
+    return with_split(_model_columns(cleaned(_ecommerce(spark, data_dir))), seed)
 
 
 def train_model(data: DataFrame, name: str, seed: int = SEED):
@@ -219,35 +223,34 @@ def evaluate_model(spark: SparkSession, data: DataFrame, name: str, out_base: st
                    seed: int = SEED) -> DataFrame:
     """Fit ``name`` on the train side, score the test side, write the F1-by-threshold curve
     (and for forests and logistic regressions the training-row summary metrics) under
-    ``out_base``, and return (model, n_train, n_test, auroc, aupr)."""
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = train_model(data, name, seed)
-        test = data.where(F.col("split") == "test")
-        scored = models.score(model, test).persist(StorageLevel.MEMORY_AND_DISK)
-        # one row per distinct test score; written and integrated, so computed once
-        curve = metrics.threshold_curve(scored).persist(StorageLevel.MEMORY_AND_DISK)
-        curve.select(*_CURVE_COLS).write.mode("overwrite").parquet(f"{out_base}/{name}/curve")
-        areas = metrics.curve_areas(curve).collect()[0]
-        curve.unpersist()
-        if MODELS[name][0] in ("forest", "logistic"):
-            train_pred = models.score(model, data.where(F.col("split") == "train"), kind="prediction")
-            (metrics.weighted_metrics(train_pred).withColumn("split", F.lit("train"))
-             .write.mode("overwrite").parquet(f"{out_base}/{name}/training_metrics"))
-        counts = data.groupBy("split").count().collect()
-        n = {r["split"]: r["count"] for r in counts}
-        scored.unpersist()
-        return spark.createDataFrame(
-            [(name, n.get("train", 0), n.get("test", 0), areas["auroc"], areas["aupr"])],
-            "model STRING, n_train BIGINT, n_test BIGINT, auroc DOUBLE, aupr DOUBLE")
-    finally:
-        data.unpersist()
+    ``out_base``, and return (model, n_train, n_test, auroc, aupr). ``data`` is read several
+    times, so callers keep it cached."""
+    model = train_model(data, name, seed)
+    test = data.where(F.col("split") == "test")
+    scored = models.score(model, test).persist(StorageLevel.MEMORY_AND_DISK)
+    # one row per distinct test score; written and integrated, so computed once
+    curve = metrics.threshold_curve(scored).persist(StorageLevel.MEMORY_AND_DISK)
+    curve.select(*_CURVE_COLS).write.mode("overwrite").parquet(f"{out_base}/{name}/curve")
+    areas = metrics.curve_areas(curve).collect()[0]
+    curve.unpersist()
+    scored.unpersist()
+    if MODELS[name][0] in ("forest", "logistic"):
+        train_pred = models.score(model, data.where(F.col("split") == "train"), kind="prediction")
+        (metrics.weighted_metrics(train_pred).withColumn("split", F.lit("train"))
+         .write.mode("overwrite").parquet(f"{out_base}/{name}/training_metrics"))
+    n = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+    return spark.createDataFrame(
+        [(name, n.get("train", 0), n.get("test", 0), areas["auroc"], areas["aupr"])],
+        "model STRING, n_train BIGINT, n_test BIGINT, auroc DOUBLE, aupr DOUBLE")
 
 
 def _model_job(name):
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-        data = model_data(spark, data_dir, MODELS[name][1])
-        return evaluate_model(spark, data, name, output_path(spark, "churn_models", out_dir))
+        data = model_data(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return evaluate_model(spark, data, name, output_path(spark, "churn_models", out_dir))
+        finally:
+            data.unpersist()
     job.__name__ = f"churn_{name}"
     job.__doc__ = (f"Train the '{name}' churn model on the train side and report test-set "
                    "curve areas (curves and training metrics are written alongside).")
@@ -265,18 +268,44 @@ churn_logistic_mixed = _model_job("logistic_mixed")
 def churn_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All six models on one split: (model, n_test, auroc, aupr)."""
     base = output_path(spark, "churn_models", out_dir)
-    out = None
-    for name, (_, mixed) in MODELS.items():
-        row = evaluate_model(spark, model_data(spark, data_dir, mixed), name, base)
-        out = row if out is None else out.unionByName(row)
-    # the six one-row results are tiny; materialise them once
-    rows = out.collect()
+    data = model_data(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = [evaluate_model(spark, data, name, base).first() for name in MODELS]
+    finally:
+        data.unpersist()
     return spark.createDataFrame([(r["model"], r["n_test"], r["auroc"], r["aupr"]) for r in rows],
                                  "model STRING, n_test BIGINT, auroc DOUBLE, aupr DOUBLE")
 
 
+def churn_quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mixed logistic model holds up over time: for each calendar quarter (UTC) but the
+    first, encoders and model are fitted on all earlier quarters and score this one.
+
+    Returns (quarter_start, n_train, n_test, positive_share, auroc); auroc is null when a quarter
+    holds one class only. Rows without a purchase date belong to no quarter."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("purchase_date") / 86400).cast("int"))
+    data = (_model_columns(cleaned(_ecommerce(spark, data_dir)), F.trunc(day, "quarter").alias("quarter"))
+            .where("quarter IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        quarters = (data.groupBy("quarter").agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("label") == 1).cast("int")).alias("share"))
+                    .orderBy("quarter").collect())  # four rows a year
+        results, n_train = [], 0
+        for earlier, now in zip(quarters, quarters[1:]):
+            n_train += earlier["n"]
+            model = models.fit_classifier(data.where(F.col("quarter") < F.lit(now["quarter"])), "logistic",
+                                          fx.FEATURES, fx.CATEGORICAL, "label", SEED)
+            scored = models.score(model, data.where(F.col("quarter") == F.lit(now["quarter"])))
+            curve = metrics.threshold_curve(scored.persist(StorageLevel.MEMORY_AND_DISK))
+            results.append((now["quarter"], n_train, now["n"], now["share"], metrics.curve_areas(curve).first()["auroc"]))
+            scored.unpersist()
+    finally:
+        data.unpersist()
+    return spark.createDataFrame(
+        results, "quarter_start DATE, n_train BIGINT, n_test BIGINT, positive_share DOUBLE, auroc DOUBLE")
+
+
 def _logistic_mixed(spark, data_dir):
-    data = model_data(spark, data_dir, mixed=True)
+    data = model_data(spark, data_dir)
     return data, train_model(data, "logistic_mixed")
 
 

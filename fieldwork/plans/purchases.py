@@ -191,7 +191,8 @@ def purchases_validate_quarantine(spark: SparkSession, data_dir: str, out_dir: s
     1..15), else ok. Clean and quarantine tables are written (Parquet)."""
     p = _purchases(spark, data_dir)
     rows = p.groupBy(*p.columns).agg(F.count(F.lit(1)).alias("copies"))
-    known = _shoppers(spark, data_dir).select(F.col("id").alias("_known")).distinct()
+    # checkpointed, so that adaptive execution can split the rows of a customer with very many
+    known = _shoppers(spark, data_dir).select(F.col("id").alias("_known")).distinct().checkpoint()
     t, n = F.col("trans_total"), F.col("num_items")
     status = (rows.join(known, rows["cust_id"] == known["_known"], "left")
               .withColumn("status",

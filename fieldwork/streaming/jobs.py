@@ -130,7 +130,7 @@ def activations_hourly_stream(spark: SparkSession, source: str, out: str, max_de
     if watermark:
         # the reported watermark is UTC; windows still open start at or after its hour
         wm = datetime.datetime.strptime(watermark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=datetime.timezone.utc)
-        tail = tail.where(F.unix_seconds("activated_at") >= int(wm.timestamp()) // 3600 * 3600)
+        tail = tail.where(F.col("activated_at") >= F.lit(wm.replace(minute=0, second=0, microsecond=0)))
     open_windows = (tail.groupBy(F.window("activated_at", "1 hour").alias("w"))
                     .agg(F.count_distinct("id").alias("n_people"), F.count(F.lit(1)).alias("n_rows"))
                     .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

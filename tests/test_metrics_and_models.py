@@ -60,11 +60,11 @@ def test_parse_decimal(spark):
     assert got[12] == 3.0
 
 
-@pytest.mark.parametrize("name", ["tree_numeric", "logistic_mixed"])
+@pytest.mark.parametrize("name", sorted(churn.MODELS))
 def test_models_meet_quality_bounds(spark, data_root, name):
     job = getattr(churn, f"churn_{name}")
     r = job(spark, f"{data_root}/sf0.01").collect()[0]
-    data = churn.model_data(spark, f"{data_root}/sf0.01", churn.MODELS[name][1])
+    data = churn.model_data(spark, f"{data_root}/sf0.01")
     pos = data.where("split = 'test'").agg(F.avg("label")).collect()[0][0]
     assert r.model == name and r.n_train > 4 * r.n_test * 0.8
     assert r.auroc >= 0.65
@@ -81,6 +81,24 @@ def test_scored_rows_and_training_metrics(spark, data_root):
     assert m.weighted_recall == pytest.approx(m.accuracy, abs=1e-9)
 
 
+def test_every_test_row_gets_a_probability(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    scored = churn.churn_score_probability(spark, d)
+    n, low, high = scored.agg(F.count("score"), F.min("score"), F.max("score")).first()
+    assert n == churn.model_data(spark, d).where("split = 'test'").count()
+    assert 0 <= low < high <= 1
+
+
+def test_quarterly_backtest(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rows = churn.churn_quarterly_backtest(spark, d).orderBy("quarter_start").collect()
+    per_quarter = [r["count"] for r in spark.read.parquet(f"{d}/ecommerce.parquet")
+                   .groupBy(F.expr("date_format(purchase_date, 'yyyy-q')").alias("q")).count().orderBy("q").collect()]
+    assert [r.n_test for r in rows] == per_quarter[1:]
+    assert [r.n_train for r in rows] == [sum(per_quarter[:k]) for k in range(1, len(per_quarter))]
+    assert all(r.auroc >= 0.58 and 0 < r.positive_share < 1 for r in rows if min(r.n_train, r.n_test) >= 500)
+
+
 def test_customer_scoring_quality(spark, data_root):
     d = f"{data_root}/sf0.01"
     s = churn.churn_customer_scoring(spark, d)
