@@ -1,9 +1,9 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
 Benchmark items are cut into overlapping passages of TF-IDF weights; a randomised SVD, summed up
-over Spark tasks, gives their latent space. Every document is searched with a sliding passage:
-those near a benchmark passage by cosine are candidates, and a longest common subsequence with
-the whole item and a look for its answer decide.
+over Spark tasks, gives their latent space. Every document is searched with a sliding passage
+wherever it shares enough words with an item: those near a benchmark passage by cosine are
+candidates, and a longest common subsequence with the whole item and a look for its answer decide.
 """
 
 from __future__ import annotations
@@ -52,52 +52,65 @@ def common_in_order(item: list[bytes], text: list[bytes]) -> int:
 class Index:
     """Benchmark items in latent space: what a search task needs, bounded by the block of items."""
 
-    def __init__(self, items: list[tuple[int, list[bytes], list[bytes]]], idf: dict[bytes, float], rare: float):
+    def __init__(self, items: list[tuple[int, list[bytes], list[bytes]]], idf: dict[bytes, float]):
         self.items = items
         self.number = {w: k for k, w in enumerate(sorted(idf))}
-        self.weights = np.array([*(idf[w] for w in self.number), rare], np.float32)  # the last: unknown words
+        self.weights = np.array([idf[w] for w in self.number], np.float32)
         self.owner, passages = [], []
+        holders: list[list[int]] = [[] for _ in range(len(idf) + 1)]  # the last: unknown words
         for k, (_, words, _) in enumerate(items):
+            for w in words:
+                holders[self.number[w]].append(k)
             for start in range(0, max(1, len(words) - PASSAGE_WORDS // 2), PASSAGE_WORDS // 2):
                 self.owner.append(k)
                 passages.append([self.number[w] for w in words[start:start + PASSAGE_WORDS]])
         self.owner, self.passages = np.array(self.owner, np.int64), passages
+        self.sizes = np.array([len(p) for p in passages], np.int64)
+        self.lengths = np.array([len(words) for _, words, _ in items], np.int64)
+        self.holders = [np.array(h, np.int64) for h in holders]  # items with each word, once for each place
+        #: Most words of a text that one item is compared with.
+        self.reach = PASSAGE_WORDS + 2 * int(self.lengths.max(initial=0))
 
     def fit(self, basis: np.ndarray) -> Index:
         """Weigh the words' latent vectors and place all passages."""
-        self.vectors = np.vstack([basis * self.weights[:-1, None], np.zeros(basis.shape[1])]).astype(np.float32)
+        self.vectors = np.vstack([basis * self.weights[:, None], np.zeros(basis.shape[1])]).astype(np.float32)
         placed = np.array([self.vectors[p].sum(axis=0) for p in self.passages])
         self.placed = placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
         return self
 
+    def _near(self, ids: np.ndarray) -> dict[int, list[tuple[float, int, int]]]:
+        """(cosine, start, size) of the windows near a passage of each item. A window is as long as
+        the passage, and words outside the benchmark have no part in the cosine."""
+        near: dict[int, list[tuple[float, int, int]]] = {}
+        for at in range(0, max(1, len(ids) - self.reach), self.reach):
+            section = ids[at:at + 2 * self.reach]  # all that an item is compared with lies in one section
+            shared = np.bincount(np.concatenate([self.holders[w] for w in np.unique(section)]), minlength=len(self.items))
+            # no more words can be in order than are there at all
+            likely = shared / self.lengths >= min(COPY, PARAPHRASE)
+            if not likely.any():
+                continue
+            sums = np.vstack([np.zeros(self.vectors.shape[1]), np.cumsum(self.vectors[section], axis=0, dtype=np.float64)])
+            own = np.flatnonzero(likely[self.owner])
+            for size in np.unique(self.sizes[own]):
+                passages, size = own[self.sizes[own] == size], min(int(size), len(section))
+                vectors = sums[size:] - sums[:-size]
+                norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+                cosines = vectors @ self.placed[passages].T / norms[:, None]
+                for row, k in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+                    near.setdefault(int(self.owner[passages[k]]), []).append((float(cosines[row, k]), at + int(row), size))
+        return near
+
     def search(self, text: bytes | None) -> list[tuple[int, float, float]]:
         """(item id, cosine, share of the item's words in order) of each item in the text."""
         words = words_of(text)
         if not words:
             return []
         ids = np.fromiter(map(self.number.get, words, repeat(len(self.number))), np.int64, len(words))
-        size = min(PASSAGE_WORDS, len(ids))
-        mass = self.weights[ids] ** 2
-        known = np.where(ids < len(self.number), mass, 0)
-        sums = [np.concatenate([[0], np.cumsum(x, dtype=np.float64)]) for x in (known, mass)]
-        inside, total = (s[size:] - s[:-size] for s in sums)
-        # words outside the benchmark have no latent part, so the cosine can't exceed this share's root
-        starts = np.flatnonzero(inside >= LEAST_COSINE ** 2 * total)
-        best: dict[int, list[tuple[float, int]]] = {}
-        for part in np.split(starts, range(1024, len(starts), 1024)):
-            if not len(part):
-                continue
-            vectors = self.vectors[ids[part[:, None] + np.arange(size)]].sum(axis=1)
-            norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-            cosines = vectors @ self.placed.T / norms[:, None]
-            for row, passage in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                item, cosine = int(self.owner[passage]), float(cosines[row, passage])
-                best.setdefault(item, []).append((cosine, int(part[row])))
         found = []
-        for item, hits in best.items():
+        for item, hits in self._near(ids).items():
             item_id, wanted, answer = self.items[item]
-            share, cosine, done = 0.0, max(c for c, _ in hits), -1
-            for _, start in sorted(hits, key=lambda h: h[1]):
+            share, cosine, done = 0.0, max(c for c, _, _ in hits), -1
+            for _, start, size in sorted(hits, key=lambda h: h[1:]):
                 if start < done:
                     continue
                 near = words[max(0, start - len(wanted)):start + size + len(wanted)]
@@ -171,7 +184,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 for r in own.collect() if (words := words_of((r["text"] or "").encode()))]
         n, counts = _document_frequency(docs, frozenset(w for _, words, _ in rows for w in words))
         idf = {w: log((n + 2) / (counts.get(w, 0) + 1)) for _, words, _ in rows for w in words}
-        index = Index(rows, idf, log(n + 2))
+        index = Index(rows, idf)
         if rows:
             index.fit(latent_basis(own, index.number, index.weights))
 

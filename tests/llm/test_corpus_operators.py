@@ -134,6 +134,19 @@ def test_benchmark_items_are_found(spark, data_root):
     assert decontamination.contaminated(every, items.limit(0)).count() == 0
 
 
+def test_changed_and_short_benchmark_items_are_found(spark, data_root):
+    docs = read_table(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "text")
+    item = read_table(spark, f"{data_root}/sf0.01", "benchmark").where("item_id = 2").first()["text"]
+    # Invented copies: words that no benchmark item has take the place of every fifth and every third.
+    changed = [" ".join(w if k % n else f"outside{k}" for k, w in enumerate(item.split(), 1)) for n in (5, 3)]
+    short = "seven zebras quietly painted a lighthouse"
+    more = [(-1, changed[0]), (-2, f"{changed[1]} {' '.join(item.split()[-5:])}"), (-3, f"{'outside words ' * 20}{short}{' outside words' * 20}")]
+    items = spark.createDataFrame([(2, item), (900, short)], "item_id long, text string")
+    rows = spark.createDataFrame(more, "doc_id long, text string").unionAll(docs)
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(rows, items).where("doc_id < 0").collect()}
+    assert got == {(-1, 2), (-2, 2), (-3, 900)}
+
+
 def test_toxic_words_are_found_also_in_disguise(spark, data_root):
     docs = read_table(spark, f"{data_root}/sf0.1", "documents").select("doc_id", "text")
     labels = read_table(spark, f"{data_root}/sf0.1", "labels")
