@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from bisect import bisect, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -103,17 +104,25 @@ def _layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The direct spans, and those together with the ones found behind encodings."""
     direct = direct_spans(text)
-    found, seen, work = set(direct), {text}, [(text, None)]
+    # the places of each layer's text, none overlapping: text that decodes to itself ends, copies elsewhere count
+    found, seen, work = set(direct), {text: [(0, len(text))]}, [(_layers(text), None)]
     while work:
-        layer, origin = work.pop()
-        for inner, steps in _layers(layer):
-            if inner in seen:
-                continue
-            seen.add(inner)
-            if origin is not None:
-                steps = [(origin[a][0], origin[b - 1][1]) for a, b in steps]
-            found |= {(kind, steps[a][0], steps[b - 1][1]) for kind, a, b in direct_spans(inner)}
-            work.append((inner, steps))
+        layers, origin = work[-1]
+        inner, steps = next(layers, (None, None))
+        if inner is None:
+            work.pop()
+            continue
+        if origin is not None:
+            steps = [(origin[a][0], origin[b - 1][1]) for a, b in steps]
+        if not inner:
+            continue
+        start, end, places = steps[0][0], steps[-1][1], seen.setdefault(inner, [])
+        k = bisect(places, (start, end))
+        if k and places[k - 1][1] > start or k < len(places) and places[k][0] < end:
+            continue
+        insort(places, (start, end))
+        found |= {(kind, steps[a][0], steps[b - 1][1]) for kind, a, b in direct_spans(inner)}
+        work.append((_layers(inner), steps))
     return direct, in_order(list(found))
 
 
