@@ -2,7 +2,7 @@
 
 Every three consecutive lines are hashed. Of a window that occurs more than once, the first
 occurrence stays (lowest document id, then position); all lines that a later occurrence covers
-are removed, so longer repeated passages go as a whole.
+are removed, so longer repeated passages go as a whole. A text of fewer lines is one window.
 """
 
 from __future__ import annotations
@@ -22,17 +22,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(id, lines): positions, from 0, of the lines of each document that later occurrences of
     repeated windows cover; only documents that have such lines.
 
-    Texts of fewer lines than a window have none. Rows of equal id count as one document whose
+    A text of fewer lines than a window counts as one window; null and empty texts have none. Rows of equal id count as one document whose
     equal windows are found once at each position."""
     hashes = F.transform(_lines(F.col(text_col)), lambda line: F.xxhash64(line))
     # two hashes of different kinds, as one of 64 bits meets by chance among so many windows
     window = lambda k: F.struct(*(f(*(F.get(F.col("hashes"), k + n) for n in range(window_lines))).alias(name)
                                   for f, name in ((F.xxhash64, "h1"), (F.hash, "h2"))))
-    count = F.size("hashes") - window_lines
+    lines = F.size("hashes")
+    # the only window of a short text stands at minus its number of lines
+    starts = F.when(lines < window_lines, F.array(-lines)).otherwise(
+        F.sequence(F.lit(0), F.greatest(lines - window_lines, F.lit(0))))
     windows = (docs.select(F.col(id_col).alias("id"), hashes.alias("hashes"))
-               .where(F.size("hashes") >= window_lines)
-               .select("id", F.posexplode(F.transform(F.sequence(F.lit(0), count), window)).alias("line", "w"))
-               .select("id", "line", "w.h1", "w.h2"))
+               .where(F.length(F.col(text_col)) > 0)
+               .select("id", F.explode(F.transform(starts, lambda s: F.struct(
+                   s.alias("line"), window(F.greatest(s, F.lit(0))).alias("w")))).alias("at"))
+               .select("id", "at.line", "at.w.h1", "at.w.h2"))
     repeated = (windows.groupBy("h1", "h2")
                 .agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n"))
                 .where(F.col("n") > 1).select("h1", "h2", "first")
@@ -41,7 +45,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("line") == F.col("first.line")))))
     return (later.groupBy("id").agg(F.collect_set("line").alias("starts"))
             .select(F.col("id").alias(id_col), F.array_distinct(F.flatten(F.transform(
-                F.array_sort("starts"), lambda s: F.sequence(s, s + window_lines - 1)))).alias("lines")))
+                F.array_sort("starts"), lambda s: F.when(s < 0, F.sequence(F.lit(0), F.greatest(-s - 1, F.lit(0))))
+                .otherwise(F.sequence(s, s + window_lines - 1))))).alias("lines")))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

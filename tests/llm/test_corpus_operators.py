@@ -66,17 +66,17 @@ def test_links_keep_every_group_together(spark, file_size):
 
 def test_repeated_passages(spark, data_root):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "b\nc\nd"), (4, None), (5, ""), (6, "q\nq\nq\nq\nq"), (7, "a\nb"),
-            (8, "k\nb\nc\nd\nb\nc\nd")]
+            (8, "k\nb\nc\nd\nb\nc\nd"), (9, "a\nb"), (10, "one line"), (11, "one line")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_removed", F.lit("old"))
     docs = docs.unionByName(read_table(spark, f"{data_root}/odd", "documents")
                             .select(F.col("doc_id") + 100, "text", F.lit("old")).toDF("doc_id", "text", "n_removed"))
     seen, want = set(), {}
     for doc_id, text, _ in sorted(docs.collect()):
         lines, gone = (text or "").split("\n"), set()
-        for k in range(len(lines) - 2):
+        for k in range(max(1, len(lines) - 2) if text else 0):
             window = tuple(lines[k:k + 3])
             if window in seen:
-                gone |= {k, k + 1, k + 2}
+                gone |= set(range(k, k + len(window)))
             seen.add(window)
         want[doc_id] = ("\n".join(x for k, x in enumerate(lines) if k not in gone) if gone else text, len(gone))
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeats(docs).collect()}
