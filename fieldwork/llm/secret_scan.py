@@ -8,6 +8,7 @@ scanned in turn and its finds are mapped back to the original text.
 from __future__ import annotations
 
 import base64
+import codecs
 import re
 import zlib
 from bisect import bisect, insort
@@ -23,9 +24,13 @@ NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")  # withou
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: Compressed data that would unpack to more bytes than this is not followed.
-LARGEST_LAYER = 1 << 24
+# The run may go on over line breaks, as many tools wrap it.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
+PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+#: Compressed data is scanned in pieces of so many bytes, each with the last characters of the one before.
+PIECE, OVERLAP = 1 << 24, 1 << 16
+BREAKS = str.maketrans("", "", "\t\r\n")
 
 Span = tuple[str, int, int]
 
@@ -64,25 +69,87 @@ def _unescaped(text: str) -> tuple[str, list[tuple[int, int]]] | None:
     return "".join([*out, text[at:]]), origin + [(k, k + 1) for k in range(at, len(text))]
 
 
-def _unpacked(blob: str) -> tuple[str, bool] | None:
-    """Text behind base64 and, if it holds compressed data, behind that (then True)."""
-    body = blob.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    data, packed = base64.b64decode(body + "=" * (-len(body) % 4)), False
-    if data[:2] in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-        try:
-            unzip = zlib.decompressobj(47)
-            data, packed = unzip.decompress(data, LARGEST_LAYER), True
-        except zlib.error:
-            return None
-        if unzip.unconsumed_tail:
-            return None
+def _decoded(body: str) -> bytes:
+    return base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
+
+
+def _packed_size(data: bytes) -> int:
+    """Bytes at the start of the data that are one compressed stream; 0 if there is none."""
+    unzip, rest = zlib.decompressobj(47), data
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return (text, packed) if all(c.isprintable() or c in "\t\r\n" for c in text) else None
+        while unzip.decompress(rest, PIECE):
+            rest = unzip.unconsumed_tail
+    except zlib.error:
+        return 0
+    return len(data) - len(unzip.unused_data)
+
+
+def _unpacked(data: bytes) -> Iterator[str]:
+    """The text in a compressed stream, in pieces that overlap."""
+    unzip, decoder, before = zlib.decompressobj(47), codecs.getincrementaldecoder("utf-8")(), ""
+    while more := unzip.decompress(data, PIECE):
+        try:
+            text = before + decoder.decode(more)
+        except UnicodeDecodeError:
+            return
+        if text.translate(BREAKS).isprintable():
+            yield text
+        before, data = text[-OVERLAP:], unzip.unconsumed_tail
+
+
+def _readable_lines(lines: list[str], first: int) -> Iterator[int]:
+    """How many of the lines, from ``first`` on, may be base64 of one text; the most likely number first."""
+    decoder, rest, n = codecs.getincrementaldecoder("utf-8")(), "", 0
+    for k in range(first, len(lines)):
+        rest += lines[k]
+        whole = len(rest) // 4 * 4
+        try:
+            if not decoder.decode(_decoded(rest[:whole])).translate(BREAKS).isprintable():
+                break
+        except UnicodeDecodeError:
+            break
+        rest, n = rest[whole:], n + 1
+    yield from range(n, 0, -1)
+
+
+def _behind_base64(text: str, start: int, end: int) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """Texts behind a run of base64 lines, which may hold several, with the origin of each character."""
+    spans = [m.span() for m in BASE64_LINE.finditer(text, start, end)]
+    lines, k = [text[a:b].rstrip("=") for a, b in spans], 0
+    while k < len(lines):
+        first = k
+        k += 1
+        if len(lines[first]) < 16:
+            continue
+        places = lambda n: [p for (a, _), line in zip(spans[first:first + n], lines[first:first + n]) for p in range(a, a + len(line))]
+        if _decoded(lines[first][:4])[:2] in PACKED:
+            for n in dict.fromkeys((len(lines) - first, 1)):  # all lines, or else the first alone
+                body = "".join(lines[first:first + n])
+                data = _decoded(body[:len(body) - (len(body) % 4 == 1)])
+                if size := _packed_size(data):
+                    last = places(n)[-(-size * 4 // 3) - 1]
+                    while k < len(lines) and spans[k][0] <= last:
+                        k += 1
+                    origin = (spans[first][0], spans[k - 1][1])
+                    yield from ((inner, [origin] * len(inner)) for inner in _unpacked(data))
+                    break
+            if size:
+                continue
+        for used in _readable_lines(lines, first):
+            body = "".join(lines[first:first + used])
+            try:
+                inner = _decoded(body).decode() if len(body) % 4 != 1 else "\0"
+            except UnicodeDecodeError:
+                continue
+            if inner.translate(BREAKS).isprintable():
+                origin, at, place = [], 0, places(used)
+                for c in inner:
+                    size = len(c.encode())
+                    origin.append((place[at * 4 // 3], place[-(-(at + size) * 4 // 3) - 1] + 1))
+                    at += size
+                yield inner, origin
+                k = first + used
+                break
 
 
 def _layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
@@ -90,15 +157,7 @@ def _layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     if ("%" in text or "\\" in text) and (found := _unescaped(text)):
         yield found
     for m in BASE64.finditer(text):
-        if found := _unpacked(m[0]):
-            inner, packed = found
-            origin, at = [], 0
-            for c in inner:
-                size = len(c.encode())
-                origin.append(m.span() if packed else
-                              (m.start() + at * 4 // 3, min(m.end(), m.start() + -(-(at + size) * 4 // 3))))
-                at += size
-            yield inner, origin
+        yield from _behind_base64(text, *m.span())
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
@@ -113,7 +172,8 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
             work.pop()
             continue
         if origin is not None:
-            steps = [(origin[a][0], origin[b - 1][1]) for a, b in steps]
+            same = steps and steps[0] is steps[-1]  # compressed text has one origin
+            steps = [(origin[a][0], origin[b - 1][1]) for a, b in steps[:1 if same else None]] * (len(inner) if same else 1)
         if not inner:
             continue
         start, end, places = steps[0][0], steps[-1][1], seen.setdefault(inner, [])
