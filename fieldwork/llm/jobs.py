@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import zlib
 from functools import reduce
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import (decontamination, line_dedup, mixing, personal_data, quality, secret_scan, simhash,
-                           token_files, toxicity)
+from fieldwork.llm import (decontamination, divergence, lexical_search, line_dedup, mixing, packing, personal_data,
+                           quality, secret_scan, simhash, token_files, toxicity)
 from fieldwork.session import scratch_path
 from fieldwork.sources import read_table
 
@@ -110,3 +112,34 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(_count("spans", k).alias(f"n_{k}") for k in base),
                         F.sha2(_joined(direct), 256).alias("base_sha256"), _joined("spans").alias("spans"),
                         F.transform("spans", lambda s: s["score"]).alias("scores"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that mark each."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item's words."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packs all documents into training sequences and returns where each piece of a document lies."""
+    sequences = packing.packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_definition())
+
+    @F.arrow_udf("array<bigint>")
+    def checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+        rows = []
+        for row, sizes in zip(ids, lengths.to_pylist()):
+            data, at, sums = row.values.to_numpy().astype("<u4", copy=False), 0, []
+            for size in sizes:
+                sums.append(zlib.crc32(data[at:at + size]))
+                at += size
+            rows.append(sums)
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    summed = sequences.select("sequence_id", "pieces", checksums("ids", F.col("pieces.length")).alias("sums"))
+    return (summed.select("sequence_id", F.explode(F.arrays_zip("pieces", "sums")).alias("p"))
+            .select("p.pieces.doc_id", "p.pieces.start", "p.pieces.length", F.col("p.sums").alias("ids_crc32"),
+                    "p.pieces.doc_tokens", "sequence_id", "p.pieces.offset"))

@@ -54,7 +54,7 @@ class PieceEncoder(dict):
         self[piece] = found = self.ids(f" {piece}")
         return found
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, text: str, end_id: int = END_ID) -> bytes:
         """The ids of the whole text, as the tokenizer gives them, and the end id."""
         if len(self) > REMEMBERED:
             self.clear()
@@ -63,7 +63,7 @@ class PieceEncoder(dict):
             others = [piece[1:] for piece in others]
         else:
             first, *others = text.split(" ")
-        return b"".join([self.ids(first), *map(self.__getitem__, others), END_ID.to_bytes(4, "little")])
+        return b"".join([self.ids(first), *map(self.__getitem__, others), end_id.to_bytes(4, "little")])
 
 
 @lru_cache(maxsize=1)
