@@ -19,46 +19,60 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 END_ID = 0
-#: Encoded pieces that a worker remembers; beyond that it starts afresh.
+#: Encoded parts, and pieces, that a worker remembers; beyond that it starts afresh.
 REMEMBERED = 400_000
 # A byte-level tokenizer never joins a word to the one before it when a single space lies between.
 PIECES = re.compile(r"(?<=\S)(?= \S)")
 WIDE_SPACE = re.compile(r" (?:(?=\s)|(?<=\s ))")
 LETTERS = "".join(chr(c) for c in range(0x100) if chr(c).isalpha() and c not in b"\xaa\xb5\xba")
-WORD = re.compile(f" ?[{LETTERS}]+")
-SENTENCE_END = re.compile(f"( ?[{LETTERS}]+)([,.])(?:(\n)([{LETTERS}]+))?")
+#: Texts of these characters are split here as the tokenizer splits them.
+PLAIN = re.compile(f"[\x00-\x7f{LETTERS}]*")
+PARTS = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+", re.A)
 
 
-class PieceEncoder(dict):
-    """Token ids, as little-endian 32-bit integers, of the pieces that follow a single space."""
+class PartEncoder(dict):
+    """Token ids, as little-endian 32-bit integers, of parts that the tokenizer never splits."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model = self.tokenizer.model
+        self.model = tokenizer.model
         # how the tokenizer spells the UTF-8 bytes of a character
         spelling = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.spelt = str.maketrans({c: spelling(c)[0][0] for c in f" {LETTERS}"})
-        self.marks = {c: self.ids(c) for c in (",", ".", "\n")}
+        self.spelt = str.maketrans({c: spelling(c)[0][0] for c in (*map(chr, range(128)), *LETTERS)})
+        self.ids = [k.to_bytes(4, "little") for k in range(max(tokenizer.get_vocab().values()) + 1)]
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.ids
+        found = self[part] = b"".join([ids[t.id] for t in self.model.tokenize(part.translate(self.spelt))])
+        return found
+
+
+class TextEncoder(dict):
+    """Token ids of whole texts, and of pieces that follow a single space."""
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts = PartEncoder(self.tokenizer)
 
     def ids(self, text: str) -> bytes:
-        if WORD.fullmatch(text):  # needs no splitting, so the model alone gives the same ids sooner
-            return array("I", [t.id for t in self.model.tokenize(text.translate(self.spelt))]).tobytes()
-        if end := SENTENCE_END.fullmatch(text):  # always split between these parts
-            word, mark, line_break, following = end.groups()
-            known = self[word[1:]] if word[0] == " " else self.ids(word)
-            return known + self.marks[mark] + (self.marks[line_break] + self.ids(following) if line_break else b"")
+        if PLAIN.fullmatch(text) and not any(token in text for token in self.added):
+            return b"".join(map(self.parts.__getitem__, PARTS.findall(text)))
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = found = self.ids(f" {piece}")
+        found = self[piece] = self.ids(f" {piece}")
         return found
 
     def encode(self, text: str, end_id: int = END_ID) -> bytes:
         """The ids of the whole text, as the tokenizer gives them, and the end id."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        if WIDE_SPACE.search(text):
+        for known in (self, self.parts):
+            if len(known) > REMEMBERED:
+                known.clear()
+        if PLAIN.fullmatch(text):
+            first, others = text, ()
+        elif WIDE_SPACE.search(text):
             first, *others = PIECES.split(text)
             others = [piece[1:] for piece in others]
         else:
@@ -67,9 +81,9 @@ class PieceEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer_json: str) -> PieceEncoder:
+def encoder(tokenizer_json: str) -> TextEncoder:
     """One encoder for all tasks that a worker process runs."""
-    return PieceEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json)
 
 
 def tokenized(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,7 +92,8 @@ def tokenized(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text
     space and has no normaliser."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        rows = [encoder(tokenizer_json).encode(t or "") for t in texts.to_pylist()]
+        encode = encoder(tokenizer_json).encode
+        rows = [encode(t or "") for t in texts.to_pylist()]
         offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
