@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from functools import reduce
+from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
@@ -131,12 +132,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
         rows = []
-        for row, sizes in zip(ids, lengths.to_pylist()):
-            data, at, sums = row.values.to_numpy().astype("<u4", copy=False), 0, []
-            for size in sizes:
-                sums.append(zlib.crc32(data[at:at + size]))
-                at += size
-            rows.append(sums)
+        for row, sizes in zip(ids.to_pylist(), lengths.to_pylist()):
+            ends = [4 * n for n in accumulate(sizes)]
+            rows.append([zlib.crc32(row[a:b]) for a, b in zip([0, *ends], ends)])
         return pa.array(rows, pa.list_(pa.int64()))
 
     summed = sequences.select("sequence_id", "pieces", checksums("ids", F.col("pieces.length")).alias("sums"))

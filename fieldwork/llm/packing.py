@@ -43,10 +43,6 @@ class Windows:
         return np.where(sequences < self.full, sequences * self.length, self.tail[np.maximum(sequences - self.full, 0)])
 
 
-def _lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
 def _write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
     """First pass: (doc_id, ids, n_tokens, part, before) of ``docs`` (doc_id, text), ``before`` being
     the tokens of earlier rows of the same partition."""
@@ -56,14 +52,13 @@ def _write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int)
             rows = [encode(text or "", end_id) for text in batch.column("text").to_pylist()]
             at = np.cumsum([0, *(len(r) // 4 for r in rows)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), _lists(at, pa.array(np.frombuffer(b"".join(rows), np.int32))),
-                 pa.array(np.diff(at), pa.int64()), pa.array(np.full(len(rows), part), pa.int64()),
-                 pa.array(before + at[:-1], pa.int64())],
+                [batch.column("doc_id"), pa.array(rows, pa.binary()), pa.array(np.diff(at), pa.int64()),
+                 pa.array(np.full(len(rows), part), pa.int64()), pa.array(before + at[:-1], pa.int64())],
                 ["doc_id", "ids", "n_tokens", "part", "before"])
             before += int(at[-1])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    (docs.mapInArrow(tokenize, f"doc_id {kind}, ids array<int>, n_tokens long, part long, before long")
+    (docs.mapInArrow(tokenize, f"doc_id {kind}, ids binary, n_tokens long, part long, before long")
      .write.option("compression", "zstd").parquet(path))
 
 
@@ -83,27 +78,30 @@ def _cut(tokens: DataFrame, windows: Windows, offsets: np.ndarray) -> DataFrame:
             end = np.minimum((start + n)[row], windows.start(sequence + 1))
             # rows of different files may meet in a batch, so the stream can jump
             fresh = np.flatnonzero(np.r_[True, (sequence[1:] != sequence[:-1]) | (begin[1:] != end[:-1])])
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "V4")
             flat = np.r_[0, np.cumsum(end - begin)]
+            cuts = np.r_[flat[fresh], flat[-1]]
             pieces = pa.StructArray.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), *map(pa.array, (begin - start[row], end - begin, n[row], begin - opening))],
                 ["doc_id", "start", "length", "doc_tokens", "offset"])
-            size = np.diff(np.r_[flat[fresh], flat[-1]])
             own = sequence[fresh]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own), pa.array(begin[fresh] - opening[fresh]), pa.array(size == windows.start(own + 1) - opening[fresh]),
-                 _lists(np.r_[flat[fresh], flat[-1]], batch.column("ids").flatten()), _lists(np.r_[fresh, len(row)], pieces)],
+                [pa.array(own), pa.array(begin[fresh] - opening[fresh]), pa.array(np.diff(cuts) == windows.start(own + 1) - opening[fresh]),
+                 pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.r_[fresh, len(row)], pa.int32()), pieces)],
                 ["sequence_id", "at", "whole", "ids", "pieces"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
     piece = f"struct<doc_id: {kind}, start: long, length: long, doc_tokens: long, offset: long>"
     return tokens.select("doc_id", "ids", "n_tokens", "part", "before").mapInArrow(
-        cut, f"sequence_id long, at long, whole boolean, ids array<int>, pieces array<{piece}>")
+        cut, f"sequence_id long, at long, whole boolean, ids binary, pieces array<{piece}>")
 
 
 def packed_sequences(docs: DataFrame, tokenizer_json: str, length: int = LENGTH, end_id: int = END_ID,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(sequence_id, ids, pieces): all tokens of ``docs``, an end id after each document, in sequences
-    of ``length``. Only the last few are shorter, each a power of two long.
+    of ``length`` ids, as little-endian 32-bit integers. Only the last few are shorter, each a power of
+    two long.
 
     ``pieces`` (doc_id, start, length, doc_tokens, offset) says which part of which document lies
     where in the sequence. Null and empty texts hold the end id only; repeated rows and null ids are
@@ -122,5 +120,6 @@ def packed_sequences(docs: DataFrame, tokenizer_json: str, length: int = LENGTH,
     # the records of one sequence hold at most ``length`` tokens together
     joined = (records.where("not whole").groupBy("sequence_id")
               .agg(F.sort_array(F.collect_list(F.struct("at", "ids", "pieces"))).alias("r"))
-              .select("sequence_id", F.flatten("r.ids").alias("ids"), F.flatten("r.pieces").alias("pieces")))
+              .select("sequence_id", F.aggregate("r.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+                      F.flatten("r.pieces").alias("pieces")))
     return records.where("whole").select("sequence_id", "ids", "pieces").unionAll(joined)
