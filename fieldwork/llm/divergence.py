@@ -23,9 +23,9 @@ TOP_WORDS = 50
 #: Added to every count, and the unit of probabilities.
 PRIOR, UNIT_DIGITS = 5, 9
 #: Sources times words in one shard.
-CELLS = 1 << 21
+CELLS = 1 << 17
 #: Bytes of text, and partial counts, that a task works on at a time.
-CHUNK, PARTIALS = 1 << 24, 500_000
+CHUNK, PARTIALS = 1 << 22, 200_000
 
 # Between words lie ASCII characters that are no letters.
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -62,9 +62,9 @@ def _counted(chunk: pa.RecordBatch) -> pa.Table:
     return _merged([words.filter(pc.not_equal(words["term"], "")), texts])
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs): occurrences of each term in the texts of ``docs`` (text, lang,
-    source), and texts that hold it. Each group also has a row with a null term and no counts."""
+def term_counts(docs: DataFrame, least_docs: int) -> DataFrame:
+    """(lang, source, term, n): occurrences of each term in the texts of ``docs`` (text, lang, source),
+    if it is in ``least_docs`` texts of the language. Each group also has a row with a null term."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
@@ -73,13 +73,16 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 if sum(map(len, held)) > PARTIALS:
                     held = [_merged(held)]
                     if len(held[0]) > PARTIALS // 2:
-                        yield from held[0].to_batches()
+                        yield from held[0].to_batches(20_000)
                         held = []
         if held:
-            yield from _merged(held).to_batches()
+            yield from _merged(held).to_batches(20_000)
 
-    parts = docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return parts.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # dealt out once, by words: all that follows stays in place
+    parts = docs.mapInArrow(count, "lang string, source string, term string, n long, docs long").repartition("lang", "term")
+    held = F.sum("docs").over(Window.partitionBy("lang", "term"))
+    return (parts.groupBy(*KEYS).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).withColumn("held", held)
+            .where(F.col("term").isNull() | (F.col("held") >= least_docs)).select(*KEYS, "n"))
 
 
 def _probability(n: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
@@ -132,9 +135,8 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     count as empty ones, every row as a document; other columns are left out."""
     named = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"),
                         F.col(source_col).cast("string").alias("source"))
-    counts = term_counts(named).checkpoint()
-    known = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("docs").alias("all")).where(F.col("all") >= least_docs)
-    kept = counts.join(known.select("lang", "term"), ["lang", "term"]).select(*KEYS, "n").checkpoint()
+    counts = term_counts(named, least_docs).checkpoint()
+    kept = counts.where("term is not null")
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sizes = kept.groupBy("lang", "term").agg(F.sum("n").alias("n")).groupBy("lang").agg(
         F.sum("n").alias("all_total"), F.count("*").alias("terms"))

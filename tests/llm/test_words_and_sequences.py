@@ -124,7 +124,8 @@ def test_a_search_skips_what_cannot_win():
 def test_packing_is_a_round_trip(documents, length):
     definition = jobs.tokenizer_definition()
     tokenizer = Tokenizer.from_str(definition)
-    rows = packing.packed_sequences(documents, definition, length).collect()
+    rows = [{**r.asDict(), "ids": np.frombuffer(r["ids"], "<u4").tolist()}
+            for r in packing.packed_sequences(documents, definition, length).collect()]
     total = sum(len(r["ids"]) for r in rows)
     sizes = {r["sequence_id"]: len(r["ids"]) for r in rows}
     assert sorted(sizes) == list(range(len(rows)))
@@ -152,7 +153,7 @@ def test_packing_is_a_round_trip(documents, length):
 
 def test_splitting_texts_as_the_tokenizer_does():
     definition = jobs.tokenizer_definition()
-    tokenizer, encoder = Tokenizer.from_str(definition), token_files.PieceEncoder(definition)
+    tokenizer, encoder = Tokenizer.from_str(definition), token_files.TextEncoder(definition)
     # Made up for the test: parts where splitting is delicate.
     parts = ["a", "word", "'s", "'", "ll", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "é", "µ", "²", "½", "漢", "😀", "12", ".", "%%",
              "<|endoftext|>", "İ", "́"]
