@@ -95,6 +95,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return both.groupBy("node").agg(F.min("c").alias("component"))
 
 
+def people_clusters(people: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """(id, cluster_id, cluster_size): every distinct id with the smallest id it is linked to by a
+    chain of contacts. Ids without coordinates form clusters of one."""
+    # located people, read once and shared by the edge list and the id-to-point map
+    placed = located(people).select("id", "x", "y").distinct().checkpoint()
+    ip = id_points(placed)
+    comp = connected_components(point_edges(placed, radius))
+    # points without any edge are their own component
+    node_comp = (ip.select("node").distinct().join(comp, "node", "left")
+                 .select("node", F.coalesce("component", "node").alias("component"))
+                 .checkpoint())  # so that adaptive execution can split a crowded point
+    id_comp = (ip.join(node_comp, "node").groupBy("id").agg(F.min("component").alias("component"))
+               .checkpoint())  # read by both branches below
+    clusters = id_comp.groupBy("component").agg(F.min("id").alias("cluster_id"),
+                                                  F.count(F.lit(1)).alias("cluster_size")).checkpoint()
+    located_ids = id_comp.join(clusters, "component").select("id", "cluster_id", "cluster_size")
+    alone = (people.select("id").distinct().join(located_ids, "id", "left_anti")
+             .select("id", F.col("id").alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size")))
+    return located_ids.unionByName(alone)
+
+
 def bfs_hops(start_ids: DataFrame, people: DataFrame, radius: float = DEFAULT_RADIUS,
              id_col: str = "id", max_hops: int | None = None) -> DataFrame:
     """Fewest contact hops (id, hop) from the ids in ``start_ids`` (hop 1) through the

@@ -134,23 +134,7 @@ def contact_clusters(spark: SparkSession, data_dir: str, radius: float = RADIUS)
     """Connected components of the contact relation: every distinct person id with the
     smallest id of its cluster and the cluster's number of distinct ids. People without
     coordinates form clusters of one."""
-    persons = _persons(spark, data_dir)
-    # located people, read once and shared by the edge list and the id-to-point map
-    located = spatial.located(persons).select("id", "x", "y").distinct().checkpoint()
-    ip = graph.id_points(located)
-    comp = graph.connected_components(graph.point_edges(located, radius))
-    # points without any edge are their own component
-    node_comp = (ip.select("node").distinct().join(comp, "node", "left")
-                 .select("node", F.coalesce("component", "node").alias("component"))
-                 .checkpoint())  # so that adaptive execution can split a crowded point
-    id_comp = (ip.join(node_comp, "node").groupBy("id").agg(F.min("component").alias("component"))
-               .checkpoint())  # read by both branches below
-    clusters = id_comp.groupBy("component").agg(F.min("id").alias("cluster_id"),
-                                                  F.count(F.lit(1)).alias("cluster_size")).checkpoint()
-    located_ids = id_comp.join(clusters, "component").select("id", "cluster_id", "cluster_size")
-    alone = (persons.select("id").distinct().join(located_ids, "id", "left_anti")
-             .select("id", F.col("id").alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size")))
-    return located_ids.unionByName(alone)
+    return graph.people_clusters(_persons(spark, data_dir), radius)
 
 
 def contact_hop_distance(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql.window import Window
 from fieldwork.functions.parsing import strip_space
 from fieldwork.operators import dominance, purchases as ops
 from fieldwork.operators.quality import write_clean_and_quarantine
-from fieldwork.session import output_path, scratch_path
-from fieldwork.sources import read_table, write_csv
+from fieldwork.session import output_path
+from fieldwork.sources import read_table, versions, write_csv
 from fieldwork.sources.files import read_csv
 from fieldwork.sources.schemas import PURCHASES, T2, T3, T3_STATED, T4
 
@@ -141,35 +141,23 @@ def customer_skyline(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the chain ----------------------------------------------------------------------------
 
 def purchase_report_chain(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build T1..T4, each step reading the previous step's written CSV, into a fresh staging
-    folder; only when all four succeeded are they published over earlier outputs (under
-    ``out_dir``/t1 ... t4). Returns (table_name, row_count)."""
+    """Build T1..T4, each step reading the previous step's written CSV, into a new version of the
+    folder ``out_dir``. It becomes the current one (``versions.current``) only when all four have
+    been written, so readers never see tables of different runs. Returns (table_name, row_count)."""
     shoppers, purchases = _shoppers(spark, data_dir), _purchases(spark, data_dir)
-    stage = scratch_path(spark, "purchase-chain")
-    write_csv(t1_by_customer(purchases), f"{stage}/t1")
-    t1 = read_csv(spark, f"{stage}/t1", PURCHASES)
-    write_csv(ops.group_stats(t1).select(*T2.fieldNames()), f"{stage}/t2")
-    write_csv(t3(shoppers, purchases).select(*T3.fieldNames()), f"{stage}/t3")
-    t3_rows = read_csv(spark, f"{stage}/t3", T3)
-    write_csv(t4(t3_rows).select(*T4.fieldNames()), f"{stage}/t4")
-    base = output_path(spark, "purchase_report", out_dir)
-    counts = []
-    for name, schema in (("t1", PURCHASES), ("t2", T2), ("t3", T3), ("t4", T4)):
-        staged = read_csv(spark, f"{stage}/{name}", schema)
-        write_csv(staged, f"{base}/{name}")
-        counts.append((name, read_csv(spark, f"{base}/{name}", schema).count()))
-    _remove_own_folder(spark, stage)
+    base = versions.new_version(spark, output_path(spark, "purchase_report", out_dir))
+    write_csv(t1_by_customer(purchases), f"{base}/t1")
+    t1 = read_csv(spark, f"{base}/t1", PURCHASES)
+    write_csv(ops.group_stats(t1).select(*T2.fieldNames()), f"{base}/t2")
+    write_csv(t3(shoppers, purchases).select(*T3.fieldNames()), f"{base}/t3")
+    t3_rows = read_csv(spark, f"{base}/t3", T3)
+    write_csv(t4(t3_rows).select(*T4.fieldNames()), f"{base}/t4")
+    counts = [(name, read_csv(spark, f"{base}/{name}", schema).count())
+              for name, schema in (("t1", PURCHASES), ("t2", T2), ("t3", T3), ("t4", T4))]
+    versions.publish(spark, base)
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this run created (through Hadoop's FileSystem API, so it
-    works on any cluster file system)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 # --- joins, checks and summaries ----------------------------------------------------------
 
 def customer_purchases_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fieldwork.sources import versions
+
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1,
                  fmt: str = "parquet") -> DataFrame:
@@ -61,3 +63,22 @@ def run_available(writer, conf: dict | None = None) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
+
+
+def keep_current(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame | None:
+    """The table of current values behind the update log ``out``/updates, or None before the first
+    batch. It is kept under ``out``/table, one row for each key (``versions.current`` names the
+    folder): the last version and the updates since then are merged into a new one."""
+    log, root = read_log(spark, f"{out}/updates"), f"{out}/table"
+    if log is None:
+        return None
+    table = versions.current(spark, root)
+    new = log.where(F.col("batch_id") > versions.number(table))
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        if table:
+            new = new.unionByName(spark.read.parquet(table).withColumn("batch_id", F.lit(-1)))
+        table = versions.new_version(spark, root, last)
+        latest_per_key(new, keys, values).write.parquet(table)
+        versions.publish(spark, table)
+    return spark.read.parquet(table)

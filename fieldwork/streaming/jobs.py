@@ -1,4 +1,4 @@
-"""The streaming jobs: running word counts and purchase statistics, activation contacts,
+"""The streaming jobs: running word counts and purchase statistics, activation contacts, contact clusters,
 hourly activation counts, daily revenue with a late-row rule, and churn scoring."""
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from fieldwork.functions.timeparts import utc_date
 from fieldwork.functions.tokens import line_tokens
 from fieldwork.operators import features as fx
 from fieldwork.operators import models
+from fieldwork.operators.graph import people_clusters
 from fieldwork.operators.prefix import running_aggregate
-from fieldwork.operators.spatial import DEFAULT_RADIUS, located, neighbour_offsets
+from fieldwork.operators.spatial import DEFAULT_RADIUS, located, near_any, neighbour_offsets
 from fieldwork.functions.geometry import grid_cell, squared_distance
-from fieldwork.sources.schemas import ACTIVATIONS, ECOMMERCE, PURCHASES, TEXT_LINES
-from fieldwork.streaming.common import (batch_log_writer, latest_per_key, read_log,
+from fieldwork.sources import versions
+from fieldwork.sources.schemas import ACTIVATIONS, ECOMMERCE, POSITION_UPDATES, PURCHASES, TEXT_LINES
+from fieldwork.streaming.common import (batch_log_writer, keep_current, read_log,
                                         run_available, stream_files)
 
 
@@ -30,28 +32,21 @@ def _checkpoint(out: str) -> str:
 # --- running aggregates kept as an update log ------------------------------------------------
 
 def word_count_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
-    """Running word counts over text lines arriving under ``source``. Each micro-batch
-    appends the words whose counts changed to ``out``/updates; the current result is the
-    latest count per word."""
+    """Running word counts over text lines arriving under ``source``. Each micro-batch appends the
+    words whose counts changed to ``out``/updates; each run ends by merging them into the complete
+    table of counts under ``out``/table, which it returns."""
     lines = stream_files(spark, source, TEXT_LINES, files_per_batch)
     counts = (lines.select(F.explode(line_tokens("line")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     run_available(counts.writeStream.outputMode("update")
                   .option("checkpointLocation", _checkpoint(out))
                   .foreachBatch(batch_log_writer(f"{out}/updates")))
-    return word_count_result(spark, out)
-
-
-def word_count_result(spark: SparkSession, out: str) -> DataFrame:
-    log = read_log(spark, f"{out}/updates")
-    if log is None:
-        return spark.createDataFrame([], "word STRING, count BIGINT")
-    return latest_per_key(log, ["word"], ["count"])
+    return keep_current(spark, out, ["word"], ["count"]) or spark.createDataFrame([], "word STRING, count BIGINT")
 
 
 def purchase_stats_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Running per-item-count statistics (rows, sum, min and max of totals) over purchases
-    arriving under ``source``; result = latest row per item count in ``out``/updates."""
+    arriving under ``source``, kept like the counts of ``word_count_stream``."""
     p = stream_files(spark, source, PURCHASES, files_per_batch)
     stats = p.groupBy("num_items").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("trans_total").cast("bigint").alias("sum_total"),
@@ -59,10 +54,8 @@ def purchase_stats_stream(spark: SparkSession, source: str, out: str, files_per_
     run_available(stats.writeStream.outputMode("update")
                   .option("checkpointLocation", _checkpoint(out))
                   .foreachBatch(batch_log_writer(f"{out}/updates")))
-    log = read_log(spark, f"{out}/updates")
-    if log is None:
-        return spark.createDataFrame([], "num_items INT, n_rows BIGINT, sum_total BIGINT, min_total INT, max_total INT")
-    return latest_per_key(log, ["num_items"], ["n_rows", "sum_total", "min_total", "max_total"])
+    return (keep_current(spark, out, ["num_items"], ["n_rows", "sum_total", "min_total", "max_total"])
+            or spark.createDataFrame([], "num_items INT, n_rows BIGINT, sum_total BIGINT, min_total INT, max_total INT"))
 
 
 # --- activations ----------------------------------------------------------------------------
@@ -72,7 +65,8 @@ def activation_contacts_stream(spark: SparkSession, source: str, persons: DataFr
     """Pairs (activated_id, person_id) within ``radius`` found as activations arrive, with
     the earliest activation time of the pair. A stream-static grid join against the
     persons table; a streaming aggregate keeps one state entry per pair and emits only new
-    pairs or lowered times to the ``out``/pairs log."""
+    pairs or lowered times to the ``out``/updates log. Each run merges them into the table under
+    ``out``/table, which holds every pair once."""
     r = float(radius)
     people = (located(persons).select(F.col("id").alias("person_id"), F.col("x").alias("px"),
                                       F.col("y").alias("py")).distinct()
@@ -91,11 +85,78 @@ def activation_contacts_stream(spark: SparkSession, source: str, persons: DataFr
              .agg(F.min("activated_at").alias("first_activated_at")))
     run_available(pairs.writeStream.outputMode("update")
                   .option("checkpointLocation", _checkpoint(out))
-                  .foreachBatch(batch_log_writer(f"{out}/pairs")))
-    log = read_log(spark, f"{out}/pairs")
-    if log is None:
-        return spark.createDataFrame([], "activated_id BIGINT, person_id BIGINT, first_activated_at TIMESTAMP")
-    return log.groupBy("activated_id", "person_id").agg(F.min("first_activated_at").alias("first_activated_at"))
+                  .foreachBatch(batch_log_writer(f"{out}/updates")))
+    return (keep_current(spark, out, ["activated_id", "person_id"], ["first_activated_at"])
+            or spark.createDataFrame([], "activated_id BIGINT, person_id BIGINT, first_activated_at TIMESTAMP"))
+
+
+def _people(persons: DataFrame, radius: float) -> DataFrame:
+    """The starting table of ``contact_clusters_stream``."""
+    point = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.struct("x", "y"))
+    return (persons.groupBy("id").agg(F.collect_set(point).alias("points"))
+            .join(people_clusters(persons, radius).select("id", "cluster_id"), "id")
+            .select("id", F.lit(None).cast("timestamp").alias("moved_at"), "points", F.lit(False).alias("activated"), "cluster_id"))
+
+
+def _moved(people: DataFrame, news: DataFrame) -> DataFrame:
+    """``people`` after a batch of updates and activations; ``moved`` marks new positions."""
+    latest = (news.where("x is not null and y is not null").groupBy("id", "at")
+              .agg(F.collect_set(F.struct("x", "y")).alias("p")).groupBy("id")
+              .agg(F.max("at").alias("at"), F.max_by("p", "at").alias("p")))
+    newer = F.col("moved_at").isNull() & F.col("at").isNotNull() | (F.col("at") > F.col("moved_at"))
+    points = F.when(newer, F.col("p")).when(F.col("at") == F.col("moved_at"), F.array_union("points", "p")).otherwise(F.col("points"))
+    return (people.join(latest, "id", "left").join(news.where("active").select("id", "active").distinct(), "id", "left")
+            .select("id", F.greatest("moved_at", "at").alias("moved_at"), points.alias("points"),
+                    (F.col("activated") | F.coalesce("active", F.lit(False))).alias("activated"), "cluster_id",
+                    (F.sort_array(points) != F.sort_array("points")).alias("moved")))
+
+
+def _regrouped(people: DataFrame, radius: float) -> DataFrame:
+    """``people`` with new clusters for all whom a move may have joined or parted: the clusters
+    that the moved people were in, and those of everyone near their new positions."""
+    placed = lambda rows: rows.select("id", F.explode_outer("points").alias("p")).select("id", "p.x", "p.y")
+    moved = people.where("moved")
+    near = near_any(placed(people), placed(moved), radius).unionAll(moved.select("id"))
+    touched = people.join(near, "id", "left_semi").select("cluster_id").distinct()
+    members = people.join(touched, "cluster_id", "left_semi").checkpoint()
+    fresh = people_clusters(placed(members), radius).select("id", F.col("cluster_id").alias("fresh"))
+    return people.join(fresh, "id", "left").withColumn("cluster_id", F.coalesce("fresh", "cluster_id")).drop("fresh")
+
+
+def contact_clusters_stream(spark: SparkSession, updates: str, activations: str, persons: DataFrame, out: str,
+                            radius: float = DEFAULT_RADIUS, files_per_batch: int = 1) -> DataFrame:
+    """Clusters of ``persons`` linked through chains of contacts, kept current while positions
+    (``updates``) and activations arrive: (id, cluster_id, cluster_size, n_activated).
+
+    A person stands where their latest update says, wherever it comes in the stream, or where
+    ``persons`` has them. Each batch writes a new version of ``out``/people and forms only those
+    clusters anew that a move touches, so clusters also split. Applying a batch twice changes
+    nothing, and a stopped job goes on from the current version."""
+    root, made = f"{out}/people", []
+
+    def write(people: DataFrame, at: int) -> None:
+        made.append(versions.new_version(spark, root, at))
+        people.write.parquet(made[-1])
+        versions.publish(spark, made[-1])
+        if len(made) > 2:  # the one before the last may still be read
+            versions.remove_own_folder(spark, made.pop(0))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        people = _moved(spark.read.parquet(versions.current(spark, root)), batch).checkpoint()
+        if not people.where("moved").isEmpty():
+            people = _regrouped(people, radius)
+        write(people.drop("moved"), batch_id + 1)
+
+    if versions.current(spark, root) is None:
+        write(_people(persons, radius), 0)
+    moves = stream_files(spark, updates, POSITION_UPDATES, files_per_batch).select(
+        "id", "x", "y", F.col("moved_at").alias("at"), F.lit(False).alias("active"))
+    active = stream_files(spark, activations, ACTIVATIONS, files_per_batch).select(
+        "id", F.lit(None).cast("int"), F.lit(None).cast("int"), F.lit(None).cast("timestamp"), F.lit(True))
+    run_available(moves.union(active).writeStream.option("checkpointLocation", _checkpoint(out)).foreachBatch(process))
+    people = spark.read.parquet(versions.current(spark, root))
+    sizes = people.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"), F.count_if("activated").alias("n_activated"))
+    return people.select("id", "cluster_id").join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size", "n_activated")
 
 
 def activations_hourly_stream(spark: SparkSession, source: str, out: str, max_delay_hours: int = 2,
@@ -175,7 +236,7 @@ def daily_category_revenue_stream(spark: SparkSession, source: str, out: str, ma
         if prior is not None:
             carry = prior.where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).collect()[0][0]
         b = batch.withColumn("_ts", F.unix_micros("purchase_date"))
-        b = running_aggregate(b, "_ts", [("row_id", True)], "_prev", "max", inclusive=False, buckets=16)
+        b = running_aggregate(b, "_ts", [("row_id", True)], "_prev", "max", inclusive=False)
         latest = F.greatest(F.col("_prev"), F.lit(carry).cast("long")) if carry is not None else F.col("_prev")
         late = F.coalesce(F.col("_ts") < latest - F.lit(lateness * 1_000_000), F.lit(False))
         amount = parse_decimal("total_purchase_amount")

@@ -4,13 +4,14 @@ report chain, LIBSVM output readable by Spark, and the generators."""
 import math
 import random
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from fieldwork.operators import dominance
 from fieldwork.operators.purchases import group_stats
 from fieldwork.plans import export, generate, purchases
-from fieldwork.sources import read_table
+from fieldwork.sources import read_table, versions, write_csv
 
 
 def _ranks_ok(values, v, target, slack):
@@ -161,3 +162,25 @@ def test_exact_median_equals_python(spark, data):
         vals = [v for k, v in data if k == g and v is not None]
         want[g] = (min(vals), max(vals), float(statistics.median(vals))) if vals else (None, None, None)
     assert got == want
+
+
+def test_a_failed_report_leaves_the_last_one(spark, data_root, tmp_out, monkeypatch):
+    d = f"{data_root}/sf0.001"
+    purchases.purchase_report_chain(spark, d, tmp_out)
+    before = versions.current(spark, tmp_out)
+    tables = {t: sorted(spark.read.csv(f"{before}/{t}").collect(), key=str) for t in ("t1", "t2", "t3", "t4")}
+    written = []
+
+    def failing(df, path, **kwargs):
+        if len(written) == failing.after:
+            raise OSError("disk full")
+        written.append(path)
+        write_csv(df, path, **kwargs)
+
+    monkeypatch.setattr(purchases, "write_csv", failing)
+    for failing.after in range(4):
+        written.clear()
+        with pytest.raises(OSError):
+            purchases.purchase_report_chain(spark, d, tmp_out)
+        assert versions.current(spark, tmp_out) == before
+    assert tables == {t: sorted(spark.read.csv(f"{before}/{t}").collect(), key=str) for t in tables}

@@ -86,3 +86,23 @@ def test_csv_keeps_every_text(spark, tmp_out):
     want = sorted((str(i), repr(t), str(i)) for i, t in enumerate(texts))
     for reading in ("named", "positional"):
         assert sorted((r.n, repr(r.t), r.m) for r in raw.where(F.col("reading") == reading).collect()) == want
+
+
+def test_large_files_are_read_in_blocks(spark, tmp_out):
+    os.makedirs(f"{tmp_out}/t")
+    texts = {"a.txt": [f"line {k} " + "é" * (k % 50) for k in range(3000)] + ["", ""], "b.txt": ["", "x\t", "last"], "c.txt": [""]}
+    for name, lines in texts.items():
+        with open(f"{tmp_out}/t/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write("".join(x + ("\r\n" if k % 7 == 3 else "\n") for k, x in enumerate(lines)))
+    numbers = spark.range(5000).selectExpr("id", "id * 2 as twice")
+    write_csv(numbers, f"{tmp_out}/n", num_files=1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        scanned = read_text_files(spark, f"{tmp_out}/t")
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in scanned.collect())
+        assert scanned.rdd.getNumPartitions() > 5
+        table = read_csv(spark, f"{tmp_out}/n", numbers.schema)
+        assert table.rdd.getNumPartitions() > 3 and sorted(table.collect()) == sorted(numbers.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted((name, k, x) for name, lines in texts.items() for k, x in enumerate(lines, 1))
