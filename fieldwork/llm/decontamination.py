@@ -49,6 +49,16 @@ def common_in_order(item: list[bytes], text: list[bytes]) -> int:
     return len(item) - rest.bit_count()
 
 
+def share_in_order(item: list[bytes], answer: list[bytes], text: list[bytes]) -> float:
+    """The share of the item's words that the text has in order, or 0 if that is too little."""
+    held = set(text)
+    # without the whole answer, or enough of the words in any order, there is no need to look closer
+    if sum(w in held for w in item) / len(item) < (min(COPY, PARAPHRASE) if held.issuperset(answer) else COPY):
+        return 0.0
+    share = common_in_order(item, text) / len(item)
+    return share if share >= COPY or share >= PARAPHRASE and common_in_order(answer, text) == len(answer) else 0.0
+
+
 class Index:
     """Benchmark items in latent space: what a search task needs, bounded by the block of items."""
 
@@ -67,6 +77,7 @@ class Index:
         self.owner, self.passages = np.array(self.owner, np.int64), passages
         self.sizes = np.array([len(p) for p in passages], np.int64)
         self.lengths = np.array([len(words) for _, words, _ in items], np.int64)
+        self.answers = [np.array([self.number[w] for w in answer if w in self.number], np.int64) for _, _, answer in items]
         self.holders = [np.array(h, np.int64) for h in holders]  # items with each word, once for each place
         #: Most words of a text that one item is compared with.
         self.reach = PASSAGE_WORDS + 2 * int(self.lengths.max(initial=0))
@@ -78,15 +89,22 @@ class Index:
         self.placed = placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
         return self
 
-    def _near(self, ids: np.ndarray) -> dict[int, list[tuple[float, int, int]]]:
-        """(cosine, start, size) of the windows near a passage of each item. A window is as long as
-        the passage, and words outside the benchmark have no part in the cosine."""
-        near: dict[int, list[tuple[float, int, int]]] = {}
+    def _likely(self, section: np.ndarray) -> np.ndarray:
+        """The items that can lie in a section: no more words can be in order than are there at all."""
+        present = np.unique(section)
+        shared = np.bincount(np.concatenate([self.holders[w] for w in present]), minlength=len(self.items)) / self.lengths
+        likely = shared >= min(COPY, PARAPHRASE)
+        for k in np.flatnonzero(likely & (shared < COPY)):  # found beside their whole answer only
+            likely[k] = np.isin(self.answers[k], present).all()
+        return likely
+
+    def _near(self, ids: np.ndarray) -> np.ndarray:
+        """Rows of item, start, size and cosine, in this order, of the windows near a passage of an item.
+        A window is as long as the passage, and words outside the benchmark have no part in the cosine."""
+        near = [np.zeros((4, 0))]
         for at in range(0, max(1, len(ids) - self.reach), self.reach):
             section = ids[at:at + 2 * self.reach]  # all that an item is compared with lies in one section
-            shared = np.bincount(np.concatenate([self.holders[w] for w in np.unique(section)]), minlength=len(self.items))
-            # no more words can be in order than are there at all
-            likely = shared / self.lengths >= min(COPY, PARAPHRASE)
+            likely = self._likely(section)
             if not likely.any():
                 continue
             sums = np.vstack([np.zeros(self.vectors.shape[1]), np.cumsum(self.vectors[section], axis=0, dtype=np.float64)])
@@ -96,30 +114,29 @@ class Index:
                 vectors = sums[size:] - sums[:-size]
                 norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
                 cosines = vectors @ self.placed[passages].T / norms[:, None]
-                for row, k in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-                    near.setdefault(int(self.owner[passages[k]]), []).append((float(cosines[row, k]), at + int(row), size))
-        return near
+                row, k = np.nonzero(cosines >= LEAST_COSINE)
+                near.append(np.array([self.owner[passages[k]], at + row, np.full(len(row), size), cosines[row, k]]))
+        every = np.concatenate(near, axis=1)
+        return every[:, np.lexsort(every[2::-1])]
 
     def search(self, text: bytes | None) -> list[tuple[int, float, float]]:
-        """(item id, cosine, share of the item's words in order) of each item in the text."""
+        """(item, cosine, share of the item's words in order) of each item in the text."""
         words = words_of(text)
         if not words:
             return []
         ids = np.fromiter(map(self.number.get, words, repeat(len(self.number))), np.int64, len(words))
+        near = self._near(ids)
+        items, firsts = np.unique(near[0].astype(np.int64), return_index=True)
         found = []
-        for item, hits in self._near(ids).items():
-            item_id, wanted, answer = self.items[item]
-            share, cosine, done = 0.0, max(c for c, _, _ in hits), -1
-            for _, start, size in sorted(hits, key=lambda h: h[1:]):
-                if start < done:
-                    continue
-                near = words[max(0, start - len(wanted)):start + size + len(wanted)]
-                done = start + size
-                now = common_in_order(wanted, near) / len(wanted)
-                if now >= COPY or now >= PARAPHRASE and common_in_order(answer, near) == len(answer):
-                    share = max(share, now)
+        for item, hits in zip(items, np.split(near[1:], firsts[1:], axis=1)):
+            number, wanted, answer = self.items[item]
+            share, k = 0.0, 0
+            while k < hits.shape[1]:
+                start, end = int(hits[0, k]), int(hits[0, k] + hits[1, k])
+                share = max(share, share_in_order(wanted, answer, words[max(0, start - len(wanted)):end + len(wanted)]))
+                k = int(np.searchsorted(hits[0], end))
             if share:
-                found.append((item_id, cosine, share))
+                found.append((number, float(hits[2].max()), share))
         return found
 
 
@@ -173,6 +190,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Null and empty documents and items match nothing; repeated documents and items each give
     their own rows. Only the named columns are read. All documents are read twice for every
     BLOCK_ITEMS items."""
+    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     answer = F.col(answer_col).cast("binary") if answer_col else F.lit(None).cast("binary")
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"), answer.alias("answer"))
@@ -180,8 +198,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        rows = [(r["item_id"], words, words_of(r["answer"]) or words[-ANSWER_WORDS:])
-                for r in own.collect() if (words := words_of((r["text"] or "").encode()))]
+        held = own.collect()
+        rows = [(k, words, words_of(r["answer"]) or words[-ANSWER_WORDS:])
+                for k, r in enumerate(held) if (words := words_of((r["text"] or "").encode()))]
+        names = spark.createDataFrame([(k, r["item_id"]) for k, r in enumerate(held)],
+                                      f"item long, item_id {items.schema['item_id'].dataType.simpleString()}")
         n, counts = _document_frequency(docs, frozenset(w for _, words, _ in rows for w in words))
         idf = {w: log((n + 2) / (counts.get(w, 0) + 1)) for _, words, _ in rows for w in words}
         index = Index(rows, idf)
@@ -195,11 +216,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([h[k] for h in hits], kind) for k, kind in
                      enumerate((batch.schema.types[0], pa.int64(), pa.float64(), pa.float64()))],
-                    ["doc_id", "item_id", "cosine", "lcs_share"])
+                    ["doc_id", "item", "cosine", "lcs_share"])
 
         kind = docs.schema["doc_id"].dataType.simpleString()
         found.append(docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-                     .mapInArrow(search, f"doc_id {kind}, item_id long, cosine double, lcs_share double"))
+                     .mapInArrow(search, f"doc_id {kind}, item long, cosine double, lcs_share double")
+                     .join(F.broadcast(names), "item").select("doc_id", "item_id", "cosine", "lcs_share"))
     return reduce(DataFrame.unionAll, found)
 
 
