@@ -25,11 +25,19 @@ def quote_level(line: Column) -> Column:
 
 
 def own_text(text: Column) -> Column:
-    """A message without quoted lines, the lines that introduce them and outer empty lines."""
+    """A message without quoted lines, the lines that introduce them and, where such lines went, outer
+    empty lines. A message that quotes nothing stays as it is."""
     lines = _lines(text)
-    quotes = F.filter(lines, lambda line: (quote_level(line) == 0) & ~line.rlike(INTRODUCTION))
-    plain = F.array_join(quotes, "\n")
-    return F.when(F.contains(text, F.lit(">")), F.regexp_replace(plain, r"^\s+|\s+$", "")).otherwise(text)
+
+    def quoted(at: Column) -> Column:
+        return F.coalesce(quote_level(F.get(lines, at)) > 0, F.lit(False))
+
+    def introduces(line: Column, at: Column) -> Column:  # an empty line may lie between
+        return line.rlike(INTRODUCTION) & (quoted(at + 1) | (F.trim(F.get(lines, at + 1)) == "") & quoted(at + 2))
+
+    own = F.filter(lines, lambda line, at: (quote_level(line) == 0) & ~introduces(line, at))
+    trimmed = F.regexp_replace(F.array_join(own, "\n"), r"\A(?:[ \t]*\n)+|\s+\z", "")
+    return F.when(F.contains(text, F.lit(">")) & (F.size(own) < F.size(lines)), trimmed).otherwise(text)
 
 
 def _hashed(line: Column) -> Column:

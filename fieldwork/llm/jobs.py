@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from functools import reduce
 from itertools import accumulate
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +18,6 @@ from fieldwork.sources import read_table
 #: Environment variable with the folder of tokenizer definitions, and the definition used.
 TOKENIZER_DIR, TOKENIZER = "TOKENIZER_DIR", "byte_bpe_50k.json"
 
-#: About how many ids of documents labelled good are sent to each executor at once.
-TRUSTED_ROWS = 1_000_000
-
 
 def _third(doc_id: str = "doc_id") -> Column:
     """0, 1 or 2 by a checksum of the id; documents of 1 are held out from learning."""
@@ -78,12 +73,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts and verdict; documents labelled good are the trusted ones."""
     docs = read_table(spark, data_dir, "documents")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    blocks = max(1, ceil(good.count() / TRUSTED_ROWS))
-    # ids are sent to the executors in blocks of bounded size, so no text is shuffled
-    trusted = [docs.join(F.broadcast(good.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == k)), "doc_id", "left_semi")
-               for k in range(blocks)]
-    ratios = quality.log_ratios(reduce(DataFrame.unionAll, trusted), docs)
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    ratios = quality.log_ratios(quality.rows_of(docs.select("doc_id", "text"), good), docs)
     return quality.judge(docs, ratios).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr")
 

@@ -33,49 +33,42 @@ def vocabulary_topic(text: Column, topics: int = TOPICS) -> Column:
 def tempered(cells: DataFrame, by: str, temperature: float = TEMPERATURE) -> DataFrame:
     """(by, share): target shares of one column's values from their present tokens."""
     powers = cells.groupBy(by).agg(F.pow(F.sum("tokens"), F.lit(temperature)).alias("power")).where("power > 0")
-    return powers.select(by, (F.col("power") / F.sum("power").over(Window.partitionBy())).alias("share"))
+    return powers.select(by, (F.col("power") / F.lit(powers.agg(F.sum("power")).first()[0] or 1.0)).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
-    """``cells`` (columns of ``targets`` and tokens) with the ``weight`` that brings each column's
-    tokens to its target shares (value, share), within ``tolerance`` for the last but one.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE, most: float = float("inf")) -> DataFrame:
+    """``cells`` (columns of ``targets`` and tokens) with the ``weight``, at most ``most``, that brings
+    each column's tokens to its target shares (value, share), within ``tolerance`` for the last but one.
 
-    Targets that contradict each other never all hold: raking stops once weights change by less
-    than ``tolerance``. Values without a target get weight 0; nulls are a value of their own."""
-    total = Window.partitionBy()
+    What a cell at its greatest weight can't give, the others of its group make up for. Targets that
+    contradict each other, or ask for more than there is, never all hold: raking stops once weights
+    change by less than ``tolerance``. Values without a target get weight 0; nulls are a value of their
+    own."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
     for by, target in targets.items():
-        wanted = target.select(F.col(by).alias("_value"), F.col("share").alias(f"_{by}"))
+        wanted = target.select(F.col(by).alias("_value"), (F.col("share") * total).alias(f"_{by}"))
         cells = cells.join(wanted, F.col(by).eqNullSafe(F.col("_value")), "left").drop("_value")
     cells = cells.na.fill(0.0, [f"_{by}" for by in targets]).withColumn("weight", F.lit(1.0)).checkpoint()
+    tokens, full = F.col("weight") * F.col("tokens"), F.col("weight") >= most
     change = 1.0
     while change > tolerance:
         new = cells.withColumn("_before", F.col("weight"))
         for by in targets:
-            own = F.sum(F.col("weight") * F.col("tokens"))
-            now = new.withColumn("_now", own.over(Window.partitionBy(by))).withColumn("_all", F.sum("tokens").over(total))
-            new = now.withColumn("weight", F.when(F.col("_now") > 0, F.col("weight") * F.col(f"_{by}") * F.col("_all")
-                                                  / F.col("_now")).otherwise(0.0)).drop("_now", "_all")
+            group = Window.partitionBy(by)
+            new = new.withColumn("_now", F.sum(tokens).over(group)).withColumn(
+                "_full", F.coalesce(F.sum(F.when(full, tokens)).over(group), F.lit(0.0)))
+            wanted = F.col(f"_{by}")
+            less = F.when(F.col("_now") > 0, wanted / F.col("_now")).otherwise(0.0)
+            more = F.when(full | (F.col("_now") <= F.col("_full")), 1.0).otherwise(
+                (wanted - F.col("_full")) / (F.col("_now") - F.col("_full")))
+            factor = F.when(wanted <= F.col("_now"), less).otherwise(more)
+            new = new.withColumn("weight", F.least(F.lit(most), F.col("weight") * factor)).drop("_now", "_full")
         new = new.checkpoint()
         change = new.select(F.max(F.abs(F.col("weight") - F.col("_before")) / F.greatest("_before", F.lit(1e-9)))).first()[0] or 0
         cells = new.drop("_before")
     return cells.drop(*(f"_{by}" for by in targets))
 
 
-def probabilities(cells: DataFrame, keep: float = KEEP) -> DataFrame:
-    """``cells`` with the ``probability`` of keeping each document: in proportion to the weight, at
-    most 1, and such that ``keep`` of all tokens are expected to stay, as far as weights allow."""
-    scale = 0.0
-    while True:  # each round caps the cells that the last one took beyond 1
-        capped = F.col("weight") * scale >= 1
-        tokens, full, rest = (x or 0 for x in cells.select(
-            F.sum("tokens"), F.sum(F.when(capped, F.col("tokens"))),
-            F.sum(F.when(~capped, F.col("tokens") * F.col("weight")))).first())
-        if not rest or (better := (keep * tokens - full) / rest) <= scale * (1 + 1e-9):
-            break
-        scale = better
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale))
-
-
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source", lang_col: str = "lang", topic_col: str | None = None,
         keep: float = KEEP, seed: int = 0) -> DataFrame:
@@ -88,12 +81,13 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, id_col: st
     own; documents without text count as one token."""
     topic = F.col(topic_col) if topic_col else vocabulary_topic(F.col(text_col))
     of = {"source": F.col(source_col), "lang": F.col(lang_col), "topic": topic}
-    named = docs.drop("weight", "probability").withColumn("_cell", F.struct(*(c.alias(n) for n, c in of.items())))
-    cells = (named.groupBy("_cell").agg(F.sum(token_estimate(F.col(text_col))).alias("tokens"))
-             .select("_cell.*", "tokens").checkpoint())
+    own = [c for c in docs.columns if c not in ("weight", "probability")]
+    named = docs.select(F.struct(*own).alias("row"), F.struct(*(c.alias(n) for n, c in of.items())).alias("cell"),
+                        F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 53)).alias("draw"))
+    cells = (docs.groupBy(*(c.alias(n) for n, c in of.items())).agg(F.sum(token_estimate(F.col(text_col))).alias("tokens"))
+             .checkpoint())
     targets = {by: (targets or {}).get(by) or tempered(cells, by) for by in of}
-    chances = (probabilities(rake(cells, targets), keep)
-               .select(F.struct(*of).alias("_key"), "weight", "probability").checkpoint())
-    unit = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return (named.join(chances, F.col("_cell") == F.col("_key"))
-            .where(unit < F.col("probability")).drop("_cell", "_key"))
+    chances = (rake(cells, targets, most=1 / keep)
+               .select(F.struct(*of).alias("key"), "weight", (F.col("weight") * keep).alias("probability")).checkpoint())
+    return (named.join(chances, F.col("cell") == F.col("key"))
+            .where(F.col("draw") / float(1 << 53) < F.col("probability")).select("row.*", "weight", "probability"))

@@ -20,6 +20,8 @@ BUCKETS = 1 << 16
 #: Least mean log likelihood ratio of a kept text.
 THRESHOLD = -0.2
 WINDOW_WORDS = 8
+#: Size of the filter in ``rows_of``: at most half a million numbers.
+FILTER_BITS = 1 << 25
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = str.maketrans("", "", "#*$%&|<>")
 
@@ -49,6 +51,19 @@ def ngram_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("bucket").agg(F.sum("n").alias("n")))
 
 
+def rows_of(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is among ``ids`` (one column of that name), read in one pass.
+
+    A Bloom filter of FILTER_BITS bits, sent to every executor, first leaves out most of the others,
+    so that only the texts asked for are shuffled to the exact join."""
+    place = F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+    number, bit = (place / 64).cast("long"), F.expr(f"shiftleft(1L, int(pmod(xxhash64({id_col}), 64)))")
+    bits = ids.select(number.alias("number"), bit.alias("bit")).groupBy("number").agg(F.bit_or("bit").alias("bits"))
+    rows = docs.select(id_col, F.struct("*").alias("row"), number.alias("number"), bit.alias("bit"))
+    likely = rows.join(F.broadcast(bits), "number").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
+    return likely.join(ids.distinct().hint("merge"), id_col, "left_semi").select("row.*")
+
+
 def log_ratios(trusted: DataFrame, corpus: DataFrame, text_col: str = "text") -> np.ndarray:
     """Log of trusted over corpus probability of each bucket, both with one added count."""
     both = (ngram_counts(trusted, text_col).withColumnRenamed("n", "trusted")
@@ -104,7 +119,8 @@ def judge(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", threshold
         scores = [float(ratios[g].mean(dtype=np.float64)) if len(g := hashed_ngrams(t)) else 0.0 for t in rows]
         return pa.StructArray.from_arrays([*map(pa.array, counts), pa.array(scores, pa.float64())], [*names, "llr"])
 
-    seen = docs.withColumn("_m", measure(F.col(text_col)))
-    return (seen.withColumns({n: F.col("_m")[n] for n in (*names, "llr")}).drop("_m")
+    own = [c for c in docs.columns if c not in (*names, "llr", "base_failed", "kept")]
+    seen = docs.select(F.struct(*own).alias("own"), measure(F.col(text_col)).alias("measured"))
+    return (seen.select("own.*", "measured.*")
             .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold)))

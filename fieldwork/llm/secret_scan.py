@@ -8,11 +8,13 @@ scanned in turn and its finds are mapped back to the original text.
 from __future__ import annotations
 
 import base64
-import codecs
 import re
 import zlib
 from bisect import bisect, insort
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import accumulate
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,12 +27,16 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 # The run may go on over line breaks, as many tools wrap it.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
-BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
-PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
-#: Compressed data is scanned in pieces of so many bytes, each with the last characters of the one before.
-PIECE, OVERLAP = 1 << 24, 1 << 16
-BREAKS = str.maketrans("", "", "\t\r\n")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]++")
+URL_SAFE = str.maketrans("-_", "+/")
+PACKED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]")
+#: Texts without any of these hold neither a secret nor another layer.
+HOLDS = re.compile(r"[A-Za-z0-9+/_-]{16}|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|(?:" + "|".join(NAMES) + ")", re.I | re.A)
+#: Compressed data is unpacked from PIECE bytes at a time and scanned in texts of about SCANNED
+#: characters, each with the last ones of the text before.
+PIECE, SCANNED, OVERLAP = 1 << 14, 1 << 24, 1 << 16
+WRAPPED = ascii_letters + digits + "+/_- \t\r\n"
 
 Span = tuple[str, int, int]
 
@@ -69,87 +75,57 @@ def _unescaped(text: str) -> tuple[str, list[tuple[int, int]]] | None:
     return "".join([*out, text[at:]]), origin + [(k, k + 1) for k in range(at, len(text))]
 
 
-def _decoded(body: str) -> bytes:
-    return base64.b64decode(body.replace("-", "+").replace("_", "/") + "=" * (-len(body) % 4))
-
-
-def _packed_size(data: bytes) -> int:
-    """Bytes at the start of the data that are one compressed stream; 0 if there is none."""
-    unzip, rest = zlib.decompressobj(47), data
+def _packed_size(data: bytes, start: int) -> int:
+    """Bytes from ``start`` on that are one compressed stream; 0 if there is none."""
+    unzip, at = zlib.decompressobj(47), start
     try:
-        while unzip.decompress(rest, PIECE):
-            rest = unzip.unconsumed_tail
+        while at < len(data) and not unzip.eof:
+            unzip.decompress(data[at:at + PIECE])
+            at += PIECE
     except zlib.error:
         return 0
-    return len(data) - len(unzip.unused_data)
+    return min(at, len(data)) - len(unzip.unused_data) - start
 
 
-def _unpacked(data: bytes) -> Iterator[str]:
-    """The text in a compressed stream, in pieces that overlap."""
-    unzip, decoder, before = zlib.decompressobj(47), codecs.getincrementaldecoder("utf-8")(), ""
-    while more := unzip.decompress(data, PIECE):
-        try:
-            text = before + decoder.decode(more)
-        except UnicodeDecodeError:
-            return
-        if text.translate(BREAKS).isprintable():
-            yield text
-        before, data = text[-OVERLAP:], unzip.unconsumed_tail
-
-
-def _readable_lines(lines: list[str], first: int) -> Iterator[int]:
-    """How many of the lines, from ``first`` on, may be base64 of one text; the most likely number first."""
-    decoder, rest, n = codecs.getincrementaldecoder("utf-8")(), "", 0
-    for k in range(first, len(lines)):
-        rest += lines[k]
-        whole = len(rest) // 4 * 4
-        try:
-            if not decoder.decode(_decoded(rest[:whole])).translate(BREAKS).isprintable():
-                break
-        except UnicodeDecodeError:
-            break
-        rest, n = rest[whole:], n + 1
-    yield from range(n, 0, -1)
+def _unpacked(data: bytes, start: int, size: int) -> Iterator[str]:
+    """The characters in a compressed stream, one for each byte, in pieces that overlap."""
+    unzip, text, enough = zlib.decompressobj(47), "", SCANNED
+    for at in range(start, start + size, PIECE):
+        text += unzip.decompress(data[at:min(at + PIECE, start + size)]).decode("latin-1")
+        if len(text) >= enough:
+            cut = len(text.rstrip(WRAPPED))  # base64 that goes on is kept whole
+            if cut:
+                yield text
+                text = text[min(cut, len(text) - OVERLAP):]
+            enough = len(text) + SCANNED if cut else 2 * enough
+    yield text
 
 
 def _behind_base64(text: str, start: int, end: int) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Texts behind a run of base64 lines, which may hold several, with the origin of each character."""
+    """Texts behind a run of base64 lines, with the origin of each character.
+
+    The run may begin with other characters of the same alphabet, so it is decoded from each of four
+    places. Every byte stands for a character of its own: secrets are ASCII, whatever is around them."""
     spans = [m.span() for m in BASE64_LINE.finditer(text, start, end)]
-    lines, k = [text[a:b].rstrip("=") for a, b in spans], 0
-    while k < len(lines):
-        first = k
-        k += 1
-        if len(lines[first]) < 16:
-            continue
-        places = lambda n: [p for (a, _), line in zip(spans[first:first + n], lines[first:first + n]) for p in range(a, a + len(line))]
-        if _decoded(lines[first][:4])[:2] in PACKED:
-            for n in dict.fromkeys((len(lines) - first, 1)):  # all lines, or else the first alone
-                body = "".join(lines[first:first + n])
-                data = _decoded(body[:len(body) - (len(body) % 4 == 1)])
-                if size := _packed_size(data):
-                    last = places(n)[-(-size * 4 // 3) - 1]
-                    while k < len(lines) and spans[k][0] <= last:
-                        k += 1
-                    origin = (spans[first][0], spans[k - 1][1])
-                    yield from ((inner, [origin] * len(inner)) for inner in _unpacked(data))
-                    break
-            if size:
-                continue
-        for used in _readable_lines(lines, first):
-            body = "".join(lines[first:first + used])
-            try:
-                inner = _decoded(body).decode() if len(body) % 4 != 1 else "\0"
-            except UnicodeDecodeError:
+    body = "".join(text[a:b] for a, b in spans).translate(URL_SAFE)
+    place = [k for a, b in spans for k in range(a, b)]
+    firsts = list(accumulate((b - a for a, b in spans), initial=0))[:-1]
+    for shift in range(4):
+        chars = len(body) - shift
+        data = base64.b64decode(body[shift:len(body) - (chars % 4 == 1)] + "=" * (-chars % 4 % 3))
+        origin = lambda a, b: (place[shift + a * 4 // 3], place[min(shift - (-b * 4 // 3), len(place)) - 1] + 1)
+        done = 0
+        for first in firsts:  # compressed data begins with a line, or at one of the four places
+            at = (first - shift) * 3 // 4 if first else 0
+            if at < done or first and (first - shift) % 4 or not PACKED.match(data, at):
                 continue
-            if inner.translate(BREAKS).isprintable():
-                origin, at, place = [], 0, places(used)
-                for c in inner:
-                    size = len(c.encode())
-                    origin.append((place[at * 4 // 3], place[-(-(at + size) * 4 // 3) - 1] + 1))
-                    at += size
-                yield inner, origin
-                k = first + used
-                break
+            if size := _packed_size(data, at):
+                done = at + size
+                whole = (origin(at, done)[0], re.compile("=*").match(text, origin(at, done)[1]).end())
+                yield from ((inner, [whole] * len(inner)) for inner in _unpacked(data, at, size))
+        inner = data.decode("latin-1")
+        if HOLDS.search(inner):
+            yield inner, [origin(k, k + 1) for k in range(len(inner))]
 
 
 def _layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
@@ -164,7 +140,8 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The direct spans, and those together with the ones found behind encodings."""
     direct = direct_spans(text)
     # the places of each layer's text, none overlapping: text that decodes to itself ends, copies elsewhere count
-    found, seen, work = set(direct), {text: [(0, len(text))]}, [(_layers(text), None)]
+    digest = lambda t: sha256(t.encode("utf-8", "surrogatepass")).digest()
+    found, seen, work = set(direct), {digest(text): [(0, len(text))]}, [(_layers(text), None)]
     while work:
         layers, origin = work[-1]
         inner, steps = next(layers, (None, None))
@@ -176,7 +153,7 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
             steps = [(origin[a][0], origin[b - 1][1]) for a, b in steps[:1 if same else None]] * (len(inner) if same else 1)
         if not inner:
             continue
-        start, end, places = steps[0][0], steps[-1][1], seen.setdefault(inner, [])
+        start, end, places = steps[0][0], steps[-1][1], seen.setdefault(digest(inner), [])
         k = bisect(places, (start, end))
         if k and places[k - 1][1] > start or k < len(places) and places[k][0] < end:
             continue

@@ -40,9 +40,14 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t"}
 #: Log probability of a symbol or a digit being no letter, and least mean log probability of a word.
 DROPPED, DROPPED_DIGIT, READABLE = -5.0, -12.0, -4.5
+#: Log probability of a separator between single characters parting two words.
+PARTED = -2.0
 LETTERS = 128  # letters a to z and their accented forms below U+0180; 0 is any other character
 WORDS = re.compile(r"[^\W\d_]+")
-SPACED = re.compile(r"(?<!\S)(?:\S[ ]){3,}\S(?!\S)")
+#: Characters that may stand between the letters of a word, or between words.
+SEPARATORS = " .-_*"
+SPACED = re.compile(r"\b[^\W_](?:[ .*_-]{1,2}[^\s.*_-]){2,}(?!\w)")
+ENDS = re.compile(r"^.[ .*_-]+|[ .*_-]+.$")
 DISGUISED = re.compile(r"[^\W\d_].*[0-9@$!|+]|[0-9@$!|+].*[^\W\d_]|([^\W_])\1\1")
 RUNS = re.compile(r"(.)\1*", re.DOTALL)
 
@@ -86,6 +91,7 @@ class Reader:
         back_off = pairs / pairs.sum(axis=1, keepdims=True)
         self.logp = np.log((n + 5 * back_off) / (n.sum(axis=2, keepdims=True) + 5))
         self.code = {chr(c): int(k) for c, k in enumerate(letter_codes()) if k}
+        self.place = self.code | {" ": 0}
 
     def read(self, token: str) -> str:
         """The likeliest word behind a token, or the token itself if none is likely."""
@@ -96,12 +102,14 @@ class Reader:
             options = [(x * k, 0.0) for x in letters for k in ((1,) if times == 1 else (1, 2))]
             if char not in self.code:
                 options.append(("", 0.0 if not letters else DROPPED_DIGIT if char.isdigit() else DROPPED))
+            if char in SEPARATORS:  # may part two words, more likely so if it is repeated
+                options.append((" ", PARTED if times == 1 else 0.0))
             reached: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, word) in paths.items():
                 for more, cost in options:
                     x, y, s = a, b, score + cost
                     for letter in more:
-                        z = self.code[letter]
+                        z = self.place[letter]
                         s, x, y = s + float(self.logp[x, y, z]), y, z
                     if (x, y) not in reached or s > reached[x, y][0]:
                         reached[x, y] = (s, word + more)
@@ -110,8 +118,11 @@ class Reader:
         return word if word and score / (len(word) + 1) >= READABLE else token
 
     def words(self, token: str) -> list[str]:
-        """The words of a token that holds no space, disguises removed."""
-        if DISGUISED.search(token):
+        """The words of a token, or of a run of single characters, disguises removed."""
+        if SPACED.fullmatch(token):
+            # a letter at either end may be a word of its own, which letters alone don't tell
+            token = " ".join(map(self.read, {token, *(token[:m.start()] + token[m.end():] for m in ENDS.finditer(token))}))
+        elif DISGUISED.search(token):
             token = self.read(token)
         return WORDS.findall(token)
 
@@ -141,8 +152,8 @@ class StemCounter:
         return found
 
     def __call__(self, text: str) -> Counter:
-        text = SPACED.sub(lambda m: m[0].replace(" ", ""), text.lower())
-        words = {w: s for token in set(text.split()) for w, s in self.of_token(token)}
+        text = text.lower()
+        words = {w: s for token in {*text.split(), *SPACED.findall(text)} for w, s in self.of_token(token)}
         counts: Counter = Counter()
         for s in words.values():
             counts.update(s)
@@ -181,7 +192,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     without a document are left out; without toxic examples every text scores 0."""
     rows = letter_trigrams(docs, text_col).toPandas()  # at most LETTERS ** 3 rows
     model = (rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.float64))
-    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    labels = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+              .join(docs.select(F.col(id_col).alias("id")), "id", "left_semi"))
     totals = {r["label"]: r["count"] for r in labels.where("label in (0, 1)").groupBy("label").count().collect()}
 
     def sample(label: int) -> DataFrame:
@@ -213,7 +225,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # several rules together hold for more clean texts than each alone, so the score is fitted anew
     scored = sample(1).select(F.lit(1.0).alias("label"), F.lit(1.0).alias("weight"), "text").unionAll(
         sample(0).select(F.lit(0.0), F.lit(float(scale or 1)), "text")).withColumn("features", toxicity(found, "text"))
-    fit = IsotonicRegression(weightCol="weight").fit(scored.drop("text"))
+    alike = scored.groupBy("label", "features").agg(F.sum("weight").alias("weight"))  # many texts have the same score
+    fit = IsotonicRegression(weightCol="weight").fit(alike)
     return found | {"steps": (fit.boundaries.toArray().tolist(), fit.predictions.toArray().tolist())}
 
 

@@ -98,6 +98,39 @@ def test_replies_are_threaded_without_quotes(spark):
     assert conversations.reply_threads(table.limit(0)).count() == 0
 
 
+def test_text_that_is_no_quote_stays(spark):
+    # Invented messages.
+    texts = {"Ana wrote:\nif x > 3 then stop": None, "  code\n  a -> b": None, "> hi\n\n  code\n  b": "  code\n  b",
+             "Ana wrote:\n\n> hi\nyes ": "yes", "Ana wrote:\n> hi": "", "a\r\nb > c\r\n": None, "Ana wrote:": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r[0]: r[1] for r in rows.select("text", conversations.own_text(F.col("text"))).collect()}
+    assert got == {t: t if want is None else want for t, want in texts.items()}
+
+
+def test_full_cells_are_made_up_for(spark):
+    rows = [("a", "x", 100.0), ("a", "y", 500.0), ("b", "x", 300.0), ("b", "y", 100.0)]
+    cells = spark.createDataFrame(rows, "source string, lang string, tokens double")
+    shares = lambda by, *s: spark.createDataFrame(list(s), f"{by} string, share double")
+    targets = {"source": shares("source", ("a", 0.5), ("b", 0.5)), "lang": shares("lang", ("x", 0.5), ("y", 0.5))}
+    got = mixing.rake(cells, targets, most=1.25).toPandas()
+    got["tokens"] *= got["weight"]
+    assert got["weight"].max() == 1.25  # without a limit the smallest cells would pass it
+    for by in targets:
+        assert abs(got.groupby(by)["tokens"].sum() - 500).max() < 1
+    assert mixing.rake(cells, targets).toPandas()["weight"].max() > 1.25
+
+
+def test_spaced_words_are_read(spark):
+    # A made-up corpus with an invented insult.
+    docs = spark.createDataFrame([("the idiot and a moron that the man had seen was a bad idiot in a bad moron land",)] * 9, "text string")
+    grams = toxicity.letter_trigrams(docs).toPandas()
+    reader = toxicity.Reader(grams["gram"].to_numpy(), grams["n"].to_numpy())
+    for token, words in (("i.d.i.o.t", "idiot"), ("i  d  i  o  t", "idiot"), ("a i d i o t", "a idiot"), ("i d i o t m o r o n", "idiot moron"),
+                         ("b a d", "bad"), ("1 d 1 0 t", "idiot"), ("x y z", "x y z")):
+        assert set(words.split()) <= set(reader.words(token)), token
+        assert toxicity.SPACED.findall(f"so {token} there") == [token]
+
+
 def test_raking_meets_the_targets(spark, data_root):
     rows = [(s, g, t, float(10 * (s + 1) ** 2 + 7 * g + t)) for s in range(5) for g in range(3) for t in range(2)]
     cells = spark.createDataFrame(rows, "source int, lang int, topic int, tokens double")
@@ -108,7 +141,9 @@ def test_raking_meets_the_targets(spark, data_root):
         want = target.toPandas().set_index(by)["share"]
         assert abs(raked.groupby(by)["tokens"].sum() / raked["tokens"].sum() - want).max() < 0.01
     docs = read_table(spark, f"{data_root}/sf0.01", "documents")
-    sample = mixing.mix(docs.withColumn("weight", F.lit("old"))).toPandas()
+    clashing = docs.withColumns({c: F.lit("old") for c in ("weight", "cell", "key", "row", "draw")})
+    sample = mixing.mix(clashing).toPandas()
+    assert (sample["key"] == "old").all() and (sample["cell"] == "old").all()
     assert set(docs.columns) <= set(sample.columns) and sample["doc_id"].is_unique
     assert 0.6 < len(sample) / docs.count() < 0.8
     odd = spark.createDataFrame([(None, None, None, None), (1, "a b", None, "x"), (2, "", "en", None)],
@@ -143,8 +178,9 @@ def test_changed_and_short_benchmark_items_are_found(spark, data_root):
     more = [(-1, changed[0]), (-2, f"{changed[1]} {' '.join(item.split()[-5:])}"), (-3, f"{'outside words ' * 20}{short}{' outside words' * 20}")]
     items = spark.createDataFrame([(2, item), (900, short)], "item_id long, text string")
     rows = spark.createDataFrame(more, "doc_id long, text string").unionAll(docs)
-    got = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(rows, items).where("doc_id < 0").collect()}
-    assert got == {(-1, 2), (-2, 2), (-3, 900)}
+    named = items.withColumn("item_id", F.concat(F.lit("item "), "item_id"))
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(rows, named).where("doc_id < 0").collect()}
+    assert got == {(-1, "item 2"), (-2, "item 2"), (-3, "item 900")}
 
 
 def test_toxic_words_are_found_also_in_disguise(spark, data_root):
