@@ -8,6 +8,7 @@ candidates, and a longest common subsequence with the whole item and a look for
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -53,7 +54,7 @@ def share_in_order(item: list[bytes], answer: list[bytes], text: list[bytes]) ->
     """The share of the item's words that the text has in order, or 0 if that is too little."""
     held = set(text)
     # without the whole answer, or enough of the words in any order, there is no need to look closer
-    if sum(w in held for w in item) / len(item) < (min(COPY, PARAPHRASE) if held.issuperset(answer) else COPY):
+    if sum(map(held.__contains__, item)) / len(item) < (min(COPY, PARAPHRASE) if held.issuperset(answer) else COPY):
         return 0.0
     share = common_in_order(item, text) / len(item)
     return share if share >= COPY or share >= PARAPHRASE and common_in_order(answer, text) == len(answer) else 0.0
@@ -77,7 +78,7 @@ class Index:
         self.owner, self.passages = np.array(self.owner, np.int64), passages
         self.sizes = np.array([len(p) for p in passages], np.int64)
         self.lengths = np.array([len(words) for _, words, _ in items], np.int64)
-        self.answers = [np.array([self.number[w] for w in answer if w in self.number], np.int64) for _, _, answer in items]
+        self.answers = [{self.number[w] for w in answer if w in self.number} for _, _, answer in items]
         self.holders = [np.array(h, np.int64) for h in holders]  # items with each word, once for each place
         #: Most words of a text that one item is compared with.
         self.reach = PASSAGE_WORDS + 2 * int(self.lengths.max(initial=0))
@@ -91,11 +92,11 @@ class Index:
 
     def _likely(self, section: np.ndarray) -> np.ndarray:
         """The items that can lie in a section: no more words can be in order than are there at all."""
-        present = np.unique(section)
+        present = set(section.tolist())
         shared = np.bincount(np.concatenate([self.holders[w] for w in present]), minlength=len(self.items)) / self.lengths
         likely = shared >= min(COPY, PARAPHRASE)
         for k in np.flatnonzero(likely & (shared < COPY)):  # found beside their whole answer only
-            likely[k] = np.isin(self.answers[k], present).all()
+            likely[k] = self.answers[k] <= present
         return likely
 
     def _near(self, ids: np.ndarray) -> np.ndarray:
@@ -112,7 +113,7 @@ class Index:
             for size in np.unique(self.sizes[own]):
                 passages, size = own[self.sizes[own] == size], min(int(size), len(section))
                 vectors = sums[size:] - sums[:-size]
-                norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+                norms = np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-18))
                 cosines = vectors @ self.placed[passages].T / norms[:, None]
                 row, k = np.nonzero(cosines >= LEAST_COSINE)
                 near.append(np.array([self.owner[passages[k]], at + row, np.full(len(row), size), cosines[row, k]]))
@@ -131,10 +132,11 @@ class Index:
         for item, hits in zip(items, np.split(near[1:], firsts[1:], axis=1)):
             number, wanted, answer = self.items[item]
             share, k = 0.0, 0
-            while k < hits.shape[1]:
-                start, end = int(hits[0, k]), int(hits[0, k] + hits[1, k])
+            starts, sizes = hits[:2].astype(np.int64).tolist()
+            while k < len(starts):
+                start, end = starts[k], starts[k] + sizes[k]
                 share = max(share, share_in_order(wanted, answer, words[max(0, start - len(wanted)):end + len(wanted)]))
-                k = int(np.searchsorted(hits[0], end))
+                k = bisect_left(starts, end, k)
             if share:
                 found.append((number, float(hits[2].max()), share))
         return found
