@@ -14,6 +14,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from math import log
 
 import numpy as np
@@ -49,6 +50,7 @@ SEPARATORS = " .-_*"
 SPACED = re.compile(r"\b[^\W_](?:[ .*_-]{1,2}[^\s.*_-]){2,}(?!\w)")
 ENDS = re.compile(r"^.[ .*_-]+|[ .*_-]+.$")
 DISGUISED = re.compile(r"[^\W\d_].*[0-9@$!|+]|[0-9@$!|+].*[^\W\d_]|([^\W_])\1\1")
+REPEATED = re.compile(r"(.)\1\1")
 RUNS = re.compile(r"(.)\1*", re.DOTALL)
 
 
@@ -133,27 +135,28 @@ def stems(word: str) -> set[str]:
     return {padded[:k] for k in STEMS if k < len(padded)} | {padded}
 
 
-class StemCounter:
-    """How many different words of a text begin with each stem; only ``known`` stems, if given."""
+class StemCounter(dict):
+    """How many different words of a text begin with each stem; only ``known`` stems, if given. It
+    remembers the (word, stems) of each token."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, known: frozenset[str] | None = None):
-        self.reader, self.known, self.seen = Reader(grams, counts), known, {}
+        super().__init__()
+        self.reader, self.known = Reader(grams, counts), known
         self.starts = {s[:STEMS[0]] for s in known or ()}  # most words share none of these
 
-    def of_token(self, token: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
-        found = self.seen.get(token)
-        if found is None:
-            if len(self.seen) > (50_000 if self.known is None else 200_000):  # all stems take more room
-                self.seen.clear()
-            each = [(w, tuple(s for s in stems(w) if self.known is None or s in self.known))
-                    for w in self.reader.words(token)
-                    if self.known is None or f" {w} "[:STEMS[0]] in self.starts]
-            found = self.seen[token] = tuple(x for x in each if x[1])
+    def __missing__(self, token: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
+        if len(self) > (50_000 if self.known is None else 200_000):  # all stems take more room
+            self.clear()
+        plain = token.isalpha() and not REPEATED.search(token)
+        each = [(w, tuple(s for s in stems(w) if self.known is None or s in self.known))
+                for w in ((token,) if plain else self.reader.words(token))
+                if self.known is None or f" {w} "[:STEMS[0]] in self.starts]
+        found = self[token] = tuple(x for x in each if x[1])
         return found
 
     def __call__(self, text: str) -> Counter:
         text = text.lower()
-        words = {w: s for token in {*text.split(), *SPACED.findall(text)} for w, s in self.of_token(token)}
+        words = dict(chain.from_iterable(map(self.__getitem__, {*text.split(), *SPACED.findall(text)})))
         counts: Counter = Counter()
         for s in words.values():
             counts.update(s)
@@ -193,7 +196,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = letter_trigrams(docs, text_col).toPandas()  # at most LETTERS ** 3 rows
     model = (rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.float64))
     labels = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-              .join(docs.select(F.col(id_col).alias("id")), "id", "left_semi"))
+              .join(docs.select(F.col(id_col).alias("id")), "id", "left_semi").checkpoint())
     totals = {r["label"]: r["count"] for r in labels.where("label in (0, 1)").groupBy("label").count().collect()}
 
     def sample(label: int) -> DataFrame:
@@ -225,7 +228,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # several rules together hold for more clean texts than each alone, so the score is fitted anew
     scored = sample(1).select(F.lit(1.0).alias("label"), F.lit(1.0).alias("weight"), "text").unionAll(
         sample(0).select(F.lit(0.0), F.lit(float(scale or 1)), "text")).withColumn("features", toxicity(found, "text"))
-    alike = scored.groupBy("label", "features").agg(F.sum("weight").alias("weight"))  # many texts have the same score
+    alike = scored.groupBy("label", "features").agg(F.sum("weight").alias("weight")).checkpoint()  # many texts score the same
     fit = IsotonicRegression(weightCol="weight").fit(alike)
     return found | {"steps": (fit.boundaries.toArray().tolist(), fit.predictions.toArray().tolist())}
 
