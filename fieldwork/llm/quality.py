@@ -65,8 +65,12 @@ def rows_of(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFram
 
 
 def log_ratios(trusted: DataFrame, corpus: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log of trusted over corpus probability of each bucket, both with one added count."""
-    both = (ngram_counts(trusted, text_col).withColumnRenamed("n", "trusted")
+    """Log of trusted over corpus probability of each bucket, both with one added count.
+
+    A task emits up to BUCKETS counts, however few texts it reads. ``trusted`` may come out of a
+    join, in many small partitions, so each core counts several of them in one task."""
+    few = trusted.coalesce(trusted.sparkSession.sparkContext.defaultParallelism)
+    both = (ngram_counts(few, text_col).withColumnRenamed("n", "trusted")
             .join(ngram_counts(corpus, text_col).withColumnRenamed("n", "corpus"), "bucket", "full"))
     counts = np.ones((2, BUCKETS))
     for bucket, t, c in both.select("bucket", "trusted", "corpus").collect():  # at most BUCKETS rows
