@@ -61,7 +61,8 @@ def rows_of(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFram
     bits = ids.select(number.alias("number"), bit.alias("bit")).groupBy("number").agg(F.bit_or("bit").alias("bits"))
     rows = docs.select(id_col, F.struct("*").alias("row"), number.alias("number"), bit.alias("bit"))
     likely = rows.join(F.broadcast(bits), "number").where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
-    return likely.join(ids.distinct().hint("merge"), id_col, "left_semi").select("row.*")
+    # an inner join, as the optimizer would move a semi-join ahead of the filter
+    return likely.join(ids.distinct().hint("merge"), id_col).select("row.*")
 
 
 def log_ratios(trusted: DataFrame, corpus: DataFrame, text_col: str = "text") -> np.ndarray:
