@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions.timeparts import utc_date
-from fieldwork.operators import exposure, graph, spatial
+from fieldwork.operators import chains, crowds, exposure, graph, spatial
 from fieldwork.operators.quality import write_clean_and_quarantine
 from fieldwork.operators.sampling import sample_exact
 from fieldwork.session import output_path
@@ -84,14 +84,10 @@ def activated_new_contacts(spark: SparkSession, data_dir: str, radius: float = R
     """Per activated id (with a located activation row), the number of distinct people
     within ``radius`` who are not themselves activated. Zero counts included."""
     acts = _activations(spark, data_dir)
-    pairs = spatial.radius_join(acts, _persons(spark, data_dir), radius)
-    activated_ids = acts.select(F.col("id").alias("person_id")).distinct()
-    counts = (pairs.join(activated_ids, "person_id", "left_anti")
-              .groupBy("activated_id").agg(F.count(F.lit(1)).alias("n_new_contacts")))
-    centres = spatial.located(acts).select(F.col("id").alias("activated_id")).distinct()
-    return (centres.join(counts, "activated_id", "left")
-            .select("activated_id", F.coalesce("n_new_contacts", F.lit(0)).cast("bigint")
-                    .alias("n_new_contacts")))
+    others = _persons(spark, data_dir).join(acts.select("id").distinct(), "id", "left_anti")
+    counts = crowds.near_id_counts(acts, others, radius)
+    return (spatial.located(acts).select("id").distinct().join(counts, "id", "left")
+            .select(F.col("id").alias("activated_id"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_new_contacts")))
 
 
 def second_degree_contacts(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
@@ -187,9 +183,8 @@ def sample_activated_exact(spark: SparkSession, data_dir: str, n: int | None = N
 def person_exposure_counts(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
     """Per person id near at least one activated person: the number of distinct activated
     ids within ``radius`` (their own activation included), ranking people by exposure."""
-    pairs = spatial.radius_join(_activations(spark, data_dir), _persons(spark, data_dir), radius)
-    return (pairs.groupBy(F.col("person_id").alias("id"))
-            .agg(F.count(F.lit(1)).alias("n_activated_near")))
+    counts = crowds.near_id_counts(_persons(spark, data_dir), _activations(spark, data_dir), radius)
+    return counts.withColumnRenamed("n", "n_activated_near")
 
 
 def activation_receipt_delay(spark: SparkSession, data_dir: str, late_after_hours: int = 2) -> DataFrame:
@@ -212,23 +207,34 @@ def activation_contacts_by_day(spark: SparkSession, data_dir: str, radius: float
     found that day (earliest activation of that id near that person), and newly_reached,
     the people first within ``radius`` of any activation that day.
 
-    Activation rows are reduced to their earliest time per (id, point) before the point-level
-    grid join, so repeated activations cost nothing extra."""
-    acts = spatial.located(_activations(spark, data_dir)).groupBy("id", "x", "y") \
-        .agg(F.min("activated_at").alias("t"))
-    people = spatial.located(_persons(spark, data_dir)).select(F.col("id").alias("person_id"), "x", "y").distinct()
-    pairs = spatial.near_point_pairs(acts.select("x", "y").distinct(), people.select("x", "y").distinct(), radius)
-    timed = (pairs.join(acts.withColumnRenamed("x", "cx").withColumnRenamed("y", "cy"), ["cx", "cy"])
-             .join(people.withColumnRenamed("x", "px").withColumnRenamed("y", "py"), ["px", "py"])
-             .groupBy(F.col("id").alias("activated_id"), "person_id").agg(F.min("t").alias("t")))
-    new_pairs = timed.groupBy(utc_date("t").alias("day")).agg(F.count(F.lit(1)).alias("new_pairs"))
-    reached = (timed.groupBy("person_id").agg(F.min("t").alias("t"))
-               .groupBy(utc_date("t").alias("day")).agg(F.count(F.lit(1)).alias("newly_reached")))
+    People who stand at the same points are met together, so they are counted as one group and
+    never listed for each activation."""
+    acts = (spatial.located(_activations(spark, data_dir)).groupBy("id", F.col("x").alias("cx"), F.col("y").alias("cy"))
+            .agg(F.min("activated_at").alias("t")).checkpoint())
+    members, spots = crowds.standing_groups(_persons(spark, data_dir))
+    pairs = spatial.near_point_pairs(spatial.distinct_points(acts, "cx", "cy"), spatial.distinct_points(spots), radius)
+    met = (pairs.join(acts, ["cx", "cy"]).join(spots.withColumnsRenamed({"x": "px", "y": "py"}), ["px", "py"])
+           .groupBy("id", "group").agg(F.min("t").alias("t"))
+           .groupBy("group", "t").agg(F.count(F.lit(1)).alias("n_sources"))
+           .join(members.groupBy("group").agg(F.count(F.lit(1)).alias("n_people")), "group").checkpoint())
+    new_pairs = met.groupBy(utc_date("t").alias("day")).agg(F.sum(F.col("n_sources") * F.col("n_people")).alias("new_pairs"))
+    reached = (met.groupBy("group").agg(F.min("t").alias("t"), F.first("n_people").alias("n_people"))
+               .groupBy(utc_date("t").alias("day")).agg(F.sum("n_people").alias("newly_reached")))
     return (new_pairs.join(reached, "day", "full")
             .select("day", F.coalesce("new_pairs", F.lit(0)).cast("bigint").alias("new_pairs"),
                     F.coalesce("newly_reached", F.lit(0)).cast("bigint").alias("newly_reached")))
 
 
+def crowded_places(spark: SparkSession, data_dir: str, radius: float = RADIUS, least: int = 10) -> DataFrame:
+    """Where people crowd together, how many they are and how many of them were activated."""
+    return crowds.crowded_places(_persons(spark, data_dir), _activations(spark, data_dir), radius, least)
+
+
+def transmission_chains(spark: SparkSession, data_dir: str, radius: float = RADIUS) -> DataFrame:
+    """Every activated id traced back, contact by contact, to where its chain of activations began."""
+    return chains.transmission_chains(_activations(spark, data_dir), radius)
+
+
 def exposure_notifications(spark: SparkSession, data_dir: str, radius: float = RADIUS,
                            out_dir: str | None = None) -> DataFrame:
     """Everyone who was near an activated person at the moment of activation, where they had moved
@@ -334,3 +340,33 @@ FROM places p JOIN activations a
 LEFT JOIN own o ON o.id = p.id
 WHERE p.id IN (SELECT id FROM persons) AND (o.at_first IS NULL OR o.at_first > a.activated_at)
 GROUP BY p.id"""
+
+CROWDED_PLACES_SQL = """
+WITH RECURSIVE crowded AS (
+  SELECT s.x, s.y FROM (SELECT DISTINCT x, y FROM persons) s
+  JOIN persons p ON (s.x - p.x) ** 2 + (s.y - p.y) ** 2 <= 36
+  GROUP BY s.x, s.y HAVING count(DISTINCT p.id) >= 10),
+reach AS (
+  SELECT x, y, x AS rx, y AS ry FROM crowded
+  UNION
+  SELECT r.x, r.y, c.x, c.y FROM reach r JOIN crowded c ON (r.rx - c.x) ** 2 + (r.ry - c.y) ** 2 <= 36),
+places AS (SELECT x, y, min({'x': rx, 'y': ry}) AS place FROM reach GROUP BY x, y)
+SELECT place.x AS x, place.y AS y, count(DISTINCT p.id) AS n_people, count(DISTINCT a.id) AS n_activated
+FROM places c JOIN persons p ON (c.x - p.x) ** 2 + (c.y - p.y) ** 2 <= 36
+LEFT JOIN (SELECT DISTINCT id FROM activations) a ON a.id = p.id
+GROUP BY place"""
+
+TRANSMISSION_CHAINS_SQL = """
+WITH RECURSIVE cases AS (SELECT id, min(activated_at) AS t FROM activations GROUP BY id),
+stood AS (SELECT DISTINCT a.id, x, y, t FROM activations a JOIN cases c ON a.id = c.id AND activated_at = t),
+links AS (
+  SELECT a.id, b.id AS source_id FROM stood a
+  JOIN stood b ON (a.x - b.x) ** 2 + (a.y - b.y) ** 2 <= 36 AND b.t < a.t
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY b.t DESC, b.id) = 1),
+chain AS (
+  SELECT id, id AS root_id, 0 AS generation FROM cases WHERE id NOT IN (SELECT id FROM links)
+  UNION ALL
+  SELECT l.id, root_id, generation + 1 FROM links l JOIN chain c ON l.source_id = c.id)
+SELECT id, t AS activated_at, source_id, root_id, generation,
+       (SELECT count(*) FROM links k WHERE k.source_id = c.id) AS n_infected
+FROM cases c JOIN chain USING (id) LEFT JOIN links USING (id)"""

@@ -21,6 +21,8 @@ CASES = [
     (proximity.person_exposure_counts, proximity.PERSON_EXPOSURE_COUNTS_SQL),
     (proximity.activation_contacts_by_day, proximity.ACTIVATION_CONTACTS_BY_DAY_SQL),
     (proximity.exposure_notifications, proximity.EXPOSURE_NOTIFICATIONS_SQL),
+    (proximity.crowded_places, proximity.CROWDED_PLACES_SQL),
+    (proximity.transmission_chains, proximity.TRANSMISSION_CHAINS_SQL),
     (purchases.t1_purchases_by_customer, purchases.T1_PURCHASES_BY_CUSTOMER_SQL),
     (purchases.t1_purchases_by_amount, purchases.T1_PURCHASES_BY_AMOUNT_SQL),
     (purchases.t2_amount_stats_exact, purchases.T2_AMOUNT_STATS_EXACT_SQL),
