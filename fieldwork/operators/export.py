@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fieldwork.functions.parsing import DECIMAL_LITERAL, DIGITS
+from fieldwork.operators.prefix import running_aggregate
 
 
 def feature_ok(c) -> F.Column:
@@ -23,15 +23,15 @@ def feature_ok(c) -> F.Column:
 
 def index_first_seen(df: DataFrame, label: str, order_by: str) -> DataFrame:
     """(label BIGINT, label_id INT, first_row_no) for rows whose label is digits; ids in
-    order of each label's smallest ``order_by``. One row per label, so the numbering
-    window runs over a small table."""
+    order of each label's smallest ``order_by``, numbered in ranges so that no task holds
+    all labels."""
     # digits that do not fit a BIGINT are not an integer label either
     firsts = (df.where(F.col(label).rlike(DIGITS) & F.col(label).try_cast("bigint").isNotNull())
               .groupBy(F.col(label).try_cast("bigint").alias("label"))
               .agg(F.min(order_by).alias("first_row_no")))
-    w = Window.orderBy("first_row_no", "label")
-    return firsts.select("label", (F.row_number().over(w) - 1).cast("int").alias("label_id"),
-                         "first_row_no")
+    ranked = running_aggregate(firsts.withColumn("one", F.lit(1)).checkpoint(), "one",
+                               [("first_row_no", True), ("label", True)], "rank", inclusive=False)
+    return ranked.select("label", F.col("rank").cast("int").alias("label_id"), "first_row_no")
 
 
 def libsvm_pairs(features: list[str]) -> F.Column:

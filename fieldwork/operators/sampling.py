@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fieldwork.functions.randomness import unit_hash
+from fieldwork.operators.prefix import values_at_ranks
 
 
 def split_labels(df: DataFrame, key: str, weights=(0.8, 0.2), names=("train", "test"),
@@ -38,32 +38,24 @@ def hash_split(df: DataFrame, key: str, weights=(0.8, 0.2), seed: int = 7) -> tu
     return tuple(labelled.where(F.col("_side") == n).drop("_side") for n in names)
 
 
-def sample_exact(df: DataFrame, key: str, n: int, seed: int = 7, bucket_rows: int = 100_000) -> DataFrame:
+def sample_exact(df: DataFrame, key: str, n: int, seed: int = 7) -> DataFrame:
     """Exactly min(n, distinct keys) rows with distinct ``key``, uniformly without
     replacement and repeatably (one row per key, chosen deterministically).
 
-    Keys are ranked by a seeded hash u in [0, 1). Instead of one global sort, u is cut into
-    B equal buckets and counted per bucket; every bucket below the one where the running
-    count reaches n is taken whole, and only that one bucket (about ``bucket_rows`` keys) is
-    ranked exactly. No task ever holds more than one bucket.
-    """
+    Keys are ranked by a seeded hash u in [0, 1). The hash of rank n is found first, over the keys
+    alone, so only sampled rows are grouped. Keys that share that very hash are taken in order."""
     if n <= 0:
         return df.limit(0)
     others = [c for c in df.columns if c != key]
-    one = (df.groupBy(key).agg(F.min(F.struct(*others)).alias("_r"))
-           .select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
-           .withColumn("_u", unit_hash(key, seed, "sample")))
-    total = one.count()
-    if n >= total:
-        return one.drop("_u")
-    buckets = max(1, min(1_000_000, total // max(1, bucket_rows)))
-    one = one.withColumn("_b", F.floor(F.col("_u") * buckets).cast("long"))
-    hist = one.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    # the histogram has at most `buckets` rows; its running count is a small window
-    run = hist.withColumn("_cum", F.sum("_n").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    cut = run.where(F.col("_cum") >= n).orderBy("_b").limit(1).collect()[0]
-    b_star, before = cut["_b"], cut["_cum"] - cut["_n"]
-    whole = one.where(F.col("_b") < b_star)
-    edge = one.where(F.col("_b") == b_star).orderBy("_u", key).limit(int(n - before))
-    return whole.unionByName(edge).drop("_u", "_b")
+
+    def one_per_key(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(key).agg(F.min(F.struct(*others)).alias("_r"))
+                .select(key, *[F.col(f"_r.{c}").alias(c) for c in others]))
+
+    u = unit_hash(key, seed, "sample")
+    hashes = df.select(key).distinct().select(u.alias("u")).checkpoint()
+    [cut] = values_at_ranks(hashes, "u", [n])
+    if cut is None:
+        return one_per_key(df)
+    before = hashes.where(F.col("u") < cut).count()
+    return one_per_key(df.where(u < cut)).unionByName(one_per_key(df.where(u == cut)).orderBy(key).limit(n - before))

@@ -31,8 +31,8 @@ def test_nested_split_keeps_test_side(spark, data_root):
 def test_sample_exact_size_distinct_repeatable(spark):
     df = spark.range(0, 5_000).select(F.col("id"), (F.col("id") % 7).alias("v"))
     dup = df.unionByName(df)  # every id twice
-    s1 = sample_exact(dup, "id", 123, seed=3, bucket_rows=50)
-    s2 = sample_exact(dup.repartition(5), "id", 123, seed=3, bucket_rows=50)
+    s1 = sample_exact(dup, "id", 123, seed=3)
+    s2 = sample_exact(dup.repartition(5), "id", 123, seed=3)
     ids1 = [r.id for r in s1.collect()]
     assert len(ids1) == 123 == len(set(ids1))
     assert sorted(ids1) == sorted(r.id for r in s2.collect())
