@@ -22,8 +22,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """(id, lines): positions, from 0, of the lines of each document that later occurrences of
     repeated windows cover; only documents that have such lines.
 
-    A text of fewer lines than a window counts as one window; null and empty texts have none. Rows of equal id count as one document whose
-    equal windows are found once at each position."""
+    A text of fewer lines than a window counts as one window; null and empty texts have none. Rows
+    of equal id count as one document whose equal windows are found once at each position."""
     hashes = F.transform(_lines(F.col(text_col)), lambda line: F.xxhash64(line))
     # two hashes of different kinds, as one of 64 bits meets by chance among so many windows
     window = lambda k: F.struct(*(f(*(F.get(F.col("hashes"), k + n) for n in range(window_lines))).alias(name)
@@ -55,14 +55,15 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_removed``. Documents without such lines keep their text, null included; a column
     ``n_removed`` of ``docs`` is replaced."""
     found = (repeated_lines(docs, id_col, text_col, window_lines)
-             .select(F.col(id_col).alias("_id"), F.col("lines").alias("_lines")))
+             .select(F.col(id_col).alias("id"), F.col("lines").alias("gone")))
+    row = F.col("row")  # the document as one value, so that its columns can have any name
     # one sign for each line up to the last removed: 1 if it goes
     sign = lambda line, k: F.concat(
-        F.repeat(F.lit("0"), line - 1 - F.when(k == 0, -1).otherwise(F.get("_lines", k - 1))), F.lit("1"))
-    signs = F.split(F.array_join(F.transform("_lines", sign), ""), "")
-    pairs = F.arrays_zip(_lines(F.col(text_col)).alias("line"), signs.alias("sign"))
+        F.repeat(F.lit("0"), line - 1 - F.when(k == 0, -1).otherwise(F.get("gone", k - 1))), F.lit("1"))
+    signs = F.split(F.array_join(F.transform("gone", sign), ""), "")
+    pairs = F.arrays_zip(_lines(row[text_col]).alias("line"), signs.alias("sign"))
     kept = F.array_join(F.transform(F.filter(pairs, lambda p: ~p["sign"].eqNullSafe("1")), lambda p: p["line"]), "\n")
-    return (docs.join(found, docs[id_col].eqNullSafe(F.col("_id")), "left")
-            .withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(kept))
-            .withColumn("n_removed", F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")))
-            .drop("_id", "_lines"))
+    new = {text_col: F.when(F.col("gone").isNull(), row[text_col]).otherwise(kept),
+           "n_removed": F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))}
+    return (docs.select(F.struct("*").alias("row")).join(found, row[id_col].eqNullSafe(F.col("id")), "left")
+            .select(*(new.get(c, row[c]).alias(c) for c in dict.fromkeys([*docs.columns, "n_removed"]))))

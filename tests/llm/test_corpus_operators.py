@@ -84,6 +84,14 @@ def test_repeated_passages(spark, data_root):
     assert line_dedup.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_lines_go_whatever_the_other_columns_are_called(spark):
+    rows = [(1, "a\nb\nc\nd", 1, "x", 9), (2, "b\nc\nd\ne", 2, "y", 9), (3, None, 3, "z", 9)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, id int, gone string, n_removed int")
+    found = line_dedup.without_repeats(docs)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(1, "a\nb\nc\nd", 1, "x", 0), (2, "e", 2, "y", 3), (3, None, 3, "z", 0)]
+
+
 def test_replies_are_threaded_without_quotes(spark):
     # An invented mail thread.
     rows = [("c", 0, "user", "How many\nlines?"), ("c", 1, "user", "Another matter"),
