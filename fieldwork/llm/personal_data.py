@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone", "iban")
-#: Characters before a match in which words are looked for.
+#: Characters before and after a match in which words are looked for.
 CONTEXT_CHARS = 40
 
 # Length of an account number by country; after it, other capitals and digits may follow.
@@ -34,9 +34,10 @@ PATTERNS = {
 }
 # Score of a confirmed match, and words that make it likelier.
 SCORES = {"email": 0.9, "ip": 0.5, "card": 0.8, "phone": 0.6, "iban": 0.9}
-CONTEXT = {"email": "mail|contact|kontakt|correo|courriel", "ip": "ip|host|server|address|login",
-           "card": "card|visa|credit|karte|carte|tarjeta|payment", "phone": "phone|tel|call|mobile|fax|anruf",
-           "iban": "iban|account|konto|compte|cuenta|bank"}
+CONTEXT = {"email": "e?mails?|contact|kontakt|correo|courriel", "ip": "ips?|hosts?|servers?|address(?:es)?|login",
+           "card": "cards?|visa|credit|[a-z]*karten?|cartes?|tarjetas?|payments?",
+           "phone": "[a-z]*phones?|tel|telefon|tel[eé]fono|calls?|mobile|fax|anruf",
+           "iban": "ibans?|accounts?|[a-z]*konto|comptes?|cuentas?|bank"}
 
 
 def _digits(text: Column) -> Column:
@@ -83,20 +84,28 @@ def _spans(text: Column, kind: str) -> Column:
     pieces = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
-    def step(done: Column, pair: Column) -> Column:
-        piece, match = pair["0"], pair["1"]
+    def named(part: Column) -> Column:
+        return F.lower(part).rlike(rf"\b(?:{CONTEXT[kind]})\b")
+
+    def step(done: Column, at: Column) -> Column:
+        piece, match = at["piece"], at["match"]
         start = done["at"] + F.length(piece)
         end = start + F.length(match)
-        near = F.lower(F.right(piece, F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{CONTEXT[kind]})")
+        # in a list, what names the first match names those after it too
+        listed = done["near"] & (F.length(piece) <= CONTEXT_CHARS) & ~piece.rlike(r"\p{L}")
+        near = (match.isNotNull() & (listed | named(F.right(piece, F.lit(CONTEXT_CHARS)))
+                                     | named(F.left(at["after"], F.lit(CONTEXT_CHARS)))))
         score = F.lit(SCORES[kind]) + F.when(near, (1 - SCORES[kind]) / 2).otherwise(0.0)
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(F.coalesce(end, start).alias("at"),
+        return F.struct(F.coalesce(end, start).alias("at"), F.coalesce(near, F.lit(False)).alias("near"),
                         F.when(match.isNotNull() & _confirmed(kind, match), F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
     none = F.array().cast("array<struct<kind: string, start: int, end: int, score: double>>")
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = F.aggregate(F.arrays_zip(pieces.alias("0"), matches.alias("1")), first, step, lambda done: done["spans"])
+    first = F.struct(F.lit(0).alias("at"), F.lit(False).alias("near"), none.alias("spans"))
+    after = F.slice(pieces, F.lit(2), F.size(pieces))
+    found = F.aggregate(F.arrays_zip(pieces.alias("piece"), matches.alias("match"), after.alias("after")),
+                        first, step, lambda done: done["spans"])
     sign = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
     return F.when(sign.get(kind, text.rlike(pattern)), found).otherwise(none)
 
