@@ -25,9 +25,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root, tmp_out):
             assert docs.count() == groups < before.count()
         if name == "benchmark decontamination":
             assert not [r.doc_id for r in docs.collect() if any(b and b in (r.text or "") for b in benchmark)]
-    labels = read_table(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
-    toxic = {r.doc_id for r in labels.collect()} & whole.keys()
+    labels = {r.doc_id: r.toxic for r in read_table(spark, data_dir, "labels").collect() if r.doc_id in whole}
+    toxic, clean = ({i for i, label in labels.items() if label == side} for side in (1, 0))
     # few labels to learn from at this size: most toxic documents go, and clean ones stay
     assert len(toxic & kept["toxicity"]) < len(toxic) / 2
-    assert len(kept["toxicity"] - toxic) >= 0.98 * len(whole.keys() - toxic)
+    assert len(clean & kept["toxicity"]) >= 0.98 * len(clean)
     assert kept["token files"] == kept["mixing"]
