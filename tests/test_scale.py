@@ -50,3 +50,9 @@ def test_copies_of_a_small_table_are_not_broadcast(spark):
     pairs = dominance.dominance_pairs(df)
     assert "Broadcast" not in plan(pairs)
     assert [(r.id1, r.id2) for r in pairs.collect()] == [(1, 2)]
+
+
+def test_dominance_pairs_are_written_compressed(spark, shop):
+    rows = purchases.t4_dominance_pairs(spark, shop, f"{shop}/t4").collect()
+    assert [tuple(r) for r in rows] == [(1, 2, 20, 24, 500, 200, 5, 2)]
+    assert {f.split(".", 1)[1] for f in os.listdir(f"{shop}/t4") if f.startswith("part-")} == {"csv.gz"}
