@@ -56,3 +56,9 @@ def test_dominance_pairs_are_written_compressed(spark, shop):
     rows = purchases.t4_dominance_pairs(spark, shop, f"{shop}/t4").collect()
     assert [tuple(r) for r in rows] == [(1, 2, 20, 24, 500, 200, 5, 2)]
     assert {f.split(".", 1)[1] for f in os.listdir(f"{shop}/t4") if f.startswith("part-")} == {"csv.gz"}
+
+
+def test_stated_dominance_pairs_are_written_compressed(spark, shop):
+    rows = purchases.t4_dominance_pairs_stated(spark, shop, f"{shop}/t4").collect()
+    assert [tuple(r) for r in rows] == [(1, 3, 20, 22, 500, 50, 5, 9)]
+    assert {f.split(".", 1)[1] for f in os.listdir(f"{shop}/t4") if f.startswith("part-")} == {"csv.gz"}
