@@ -25,6 +25,10 @@ from fieldwork.streaming.common import (batch_log_writer, keep_current, read_log
                                         run_available, stream_files)
 
 
+#: Parts of the state of a stream that keeps few groups. Every micro-batch runs a task for each part.
+FEW_GROUPS = {"spark.sql.shuffle.partitions": "4"}
+
+
 def _checkpoint(out: str) -> str:
     return f"{out}/_checkpoint"
 
@@ -53,7 +57,7 @@ def purchase_stats_stream(spark: SparkSession, source: str, out: str, files_per_
         F.min("trans_total").alias("min_total"), F.max("trans_total").alias("max_total"))
     run_available(stats.writeStream.outputMode("update")
                   .option("checkpointLocation", _checkpoint(out))
-                  .foreachBatch(batch_log_writer(f"{out}/updates")))
+                  .foreachBatch(batch_log_writer(f"{out}/updates")), conf=FEW_GROUPS)
     return (keep_current(spark, out, ["num_items"], ["n_rows", "sum_total", "min_total", "max_total"])
             or spark.createDataFrame([], "num_items INT, n_rows BIGINT, sum_total BIGINT, min_total INT, max_total INT"))
 

@@ -62,3 +62,11 @@ def test_stated_dominance_pairs_are_written_compressed(spark, shop):
     rows = purchases.t4_dominance_pairs_stated(spark, shop, f"{shop}/t4").collect()
     assert [tuple(r) for r in rows] == [(1, 3, 20, 22, 500, 50, 5, 9)]
     assert {f.split(".", 1)[1] for f in os.listdir(f"{shop}/t4") if f.startswith("part-")} == {"csv.gz"}
+
+
+def test_purchase_statistics_keep_their_few_groups_in_few_parts(spark, tmp_out):
+    rows = [(i, 1, 10 * i, i % 2, "x") for i in range(4)]
+    spark.createDataFrame(rows, PURCHASES).write.parquet(f"{tmp_out}/in")
+    got = jobs.purchase_stats_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out")
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 2, 20, 0, 20), (1, 2, 40, 10, 30)]
+    assert len([p for p in os.listdir(f"{tmp_out}/out/_checkpoint/state/0") if p.isdigit()]) == 4
