@@ -1,8 +1,7 @@
 """Feature preparation for the churn models: numeric parsing, missing-value filling,
 frequency-ordered category indexes, one-hot arrays and assembled feature arrays.
 
-Category indexes are small tables (one row per distinct value) joined back to the rows; Spark
-broadcasts them when their measured size allows.
+Category indexes are small tables (one row per distinct value) that are broadcast to the rows.
 """
 
 from __future__ import annotations
@@ -56,7 +55,8 @@ def one_hot(df: DataFrame, cols=CATEGORICAL, names: dict | None = None) -> DataF
     """Append for each column a one-hot ARRAY<DOUBLE> of width k-1 (the last index is all
     zeros), with indexes fitted on ``df`` itself. Rows with a null in any of ``cols`` are
     left out. The indexes of all columns come from one pass and are materialised once
-    and joined back; the arrays are built after the join, so none is shuffled or broadcast."""
+    and broadcast: a column's index has about as many rows as each of its arrays has entries. So
+    the rows stay where they are, and a frequent category does not gather in one task."""
     names = names or VECTOR_NAMES
     cond = None
     for c in cols:
@@ -68,7 +68,7 @@ def one_hot(df: DataFrame, cols=CATEGORICAL, names: dict | None = None) -> DataF
                           lambda i: F.when(i == F.col("idx"), F.lit(1.0)).otherwise(F.lit(0.0)))
         vec = F.when(F.col("k") > 1, vec).otherwise(F.array().cast("array<double>"))
         table = indexes.where(F.col("column") == c).select(F.col("value").alias(c), "idx", "k")
-        rows = rows.join(table, c).withColumn(names[c], vec).drop("idx", "k")
+        rows = rows.join(F.broadcast(table), c).withColumn(names[c], vec).drop("idx", "k")
     return rows
 
 

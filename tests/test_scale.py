@@ -70,3 +70,9 @@ def test_purchase_statistics_keep_their_few_groups_in_few_parts(spark, tmp_out):
     got = jobs.purchase_stats_stream(spark, f"{tmp_out}/in", f"{tmp_out}/out")
     assert sorted(tuple(r) for r in got.collect()) == [(0, 2, 20, 0, 20), (1, 2, 40, 10, 30)]
     assert len([p for p in os.listdir(f"{tmp_out}/out/_checkpoint/state/0") if p.isdigit()]) == 4
+
+
+def test_encoding_does_not_gather_a_category_in_one_task(spark, sales, no_small_tables):
+    df = churn.encode_categoricals(spark, sales, f"{sales}/out")
+    assert "SortMergeJoin" not in plan(df) and "Exchange hashpartitioning" not in plan(df)
+    assert sorted((r.row_id, r.category_vec) for r in df.collect()) == [(1, [1.0]), (2, [1.0]), (3, [0.0])]
