@@ -116,6 +116,16 @@ def people_clusters(people: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFr
     return located_ids.unionByName(alone)
 
 
+#: Up to so many ids or points are sent to every task rather than shuffled together with a large table.
+FEW_ROWS = 1_000_000
+
+
+def _computed(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once; joins broadcast them if they are few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def bfs_hops(start_ids: DataFrame, people: DataFrame, radius: float = DEFAULT_RADIUS,
              id_col: str = "id", max_hops: int | None = None) -> DataFrame:
     """Fewest contact hops (id, hop) from the ids in ``start_ids`` (hop 1) through the
@@ -124,22 +134,22 @@ def bfs_hops(start_ids: DataFrame, people: DataFrame, radius: float = DEFAULT_RA
     Breadth-first: each round maps the frontier's ids to points, steps to neighbouring
     points over a precomputed point adjacency, maps back to ids and removes ids already
     reached. Being near is mutual, so those can only be in the last two levels and earlier
-    ones are not read again. Each new level is checkpointed once."""
+    ones are not read again. Once few people are newly reached, a round shuffles only them and
+    not the tables of people and points."""
     ip = id_points(people, id_col).checkpoint()
     pts = located(people).select("x", "y").distinct()
     adjacency = (near_point_pairs(pts, pts, radius)
                  .select(point_node("cx", "cy").alias("node"), point_node("px", "py").alias("next"))
-                 .checkpoint())
-    frontier = start_ids.select(F.col(id_col).alias("id")).distinct().checkpoint()
+                 .where(F.col("node") != F.col("next")).checkpoint())
+    frontier = _computed(start_ids.select(F.col(id_col).alias("id")).distinct())
     levels = [frontier.withColumn("hop", F.lit(1))]
     hop = 1
     while max_hops is None or hop < max_hops:
         hop += 1
         reached = _union_all(levels[-2:]).select("id")
-        nxt_nodes = (frontier.join(ip, "id").select("node")
-                     .join(adjacency, "node").select(F.col("next").alias("node")).distinct())
-        frontier = (nxt_nodes.join(ip, "node").select("id")
-                    .join(reached, "id", "left_anti").distinct().checkpoint())
+        nodes = _computed(ip.join(frontier, "id").select("node").distinct())
+        nxt_nodes = _computed(adjacency.join(nodes, "node").select(F.col("next").alias("node")).unionByName(nodes).distinct())
+        frontier = _computed(ip.join(nxt_nodes, "node").select("id").join(reached, "id", "left_anti").distinct())
         if frontier.isEmpty():
             break
         levels.append(frontier.withColumn("hop", F.lit(hop)))

@@ -1,13 +1,13 @@
 """Radius (distance) joins on integer planar coordinates.
 
 Spark has no range join, and a distance predicate alone plans as a nested-loop or
-cartesian product. These operators turn it into an equi-join on grid cells of width r:
-two points within distance r lie in the same or adjacent cells, so each centre is exploded
-to its 3 x 3 block of cells, joined on the cell, and the exact squared distance is checked.
+cartesian product. These operators turn it into an equi-join on grid cells of width 4 r:
+each centre is listed under the cells that the square of 2 r around it touches (one for most
+centres, at most four), joined on the cell, and the exact squared distance is checked.
 
 Everything is first reduced to *distinct points*. With integer coordinates a cell of width
-6 holds at most 36 distinct points, so a crowded venue (thousands of people in a few cells)
-cannot skew the grid join: the number of point pairs per cell is bounded by 36 * 9 * 36.
+24 holds at most 576 distinct points, so a crowded venue (thousands of people in a few cells)
+cannot skew the grid join: a centre meets at most 4 * 576 points.
 People are attached to points afterwards, either as counts (no pair expansion at all) or as
 ids, where the work is proportional to the result.
 """
@@ -56,14 +56,17 @@ def near_point_pairs(centers: DataFrame, targets: DataFrame, radius: float = DEF
     distance <= radius^2. Both inputs have columns x, y and should hold distinct points;
     extra target columns are carried along."""
     r = _check_radius(radius)
+    width = 4 * r
+
+    def touched(coord: str) -> Column:
+        v = F.col(coord).cast("double")
+        return F.explode(F.sequence(grid_cell(v - r, width), grid_cell(v + r, width)))
+
     c = (centers.select(F.col("x").alias("cx"), F.col("y").alias("cy"))
-         .withColumn("o", F.explode(neighbour_offsets()))
-         .select("cx", "cy",
-                 (grid_cell("cx", r) + F.col("o.dx")).alias("gx"),
-                 (grid_cell("cy", r) + F.col("o.dy")).alias("gy")))
+         .withColumn("gx", touched("cx")).withColumn("gy", touched("cy")))
     extra = [c_ for c_ in targets.columns if c_ not in ("x", "y")]
     t = targets.select(F.col("x").alias("px"), F.col("y").alias("py"), *extra,
-                       grid_cell("x", r).alias("gx"), grid_cell("y", r).alias("gy"))
+                       grid_cell("x", width).alias("gx"), grid_cell("y", width).alias("gy"))
     return (c.join(t, ["gx", "gy"])
             .where(squared_distance("cx", "cy", "px", "py") <= F.lit(r * r))
             .drop("gx", "gy"))

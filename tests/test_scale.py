@@ -76,3 +76,13 @@ def test_encoding_does_not_gather_a_category_in_one_task(spark, sales, no_small_
     df = churn.encode_categoricals(spark, sales, f"{sales}/out")
     assert "SortMergeJoin" not in plan(df) and "Exchange hashpartitioning" not in plan(df)
     assert sorted((r.row_id, r.category_vec) for r in df.collect()) == [(1, [1.0]), (2, [1.0]), (3, [0.0])]
+
+
+def test_few_newly_reached_people_are_broadcast(spark, no_small_tables, monkeypatch):
+    people = spark.createDataFrame([(i, 5 * i, 0) for i in range(6)] + [(9, 25, 0), (9, 90, 0), (10, 95, 0), (11, 500, 0)], "id BIGINT, x INT, y INT")
+    start = people.where("id = 0").select("id")
+    assert "BroadcastHashJoin" in plan(people.join(graph._computed(start), "id"))
+    hops = {i: i + 1 for i in range(6)} | {9: 6, 10: 7}
+    assert {r.id: r.hop for r in graph.bfs_hops(start, people).collect()} == hops
+    monkeypatch.setattr(graph, "FEW_ROWS", 0)
+    assert {r.id: r.hop for r in graph.bfs_hops(start, people).collect()} == hops
