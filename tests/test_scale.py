@@ -86,3 +86,9 @@ def test_few_newly_reached_people_are_broadcast(spark, no_small_tables, monkeypa
     assert {r.id: r.hop for r in graph.bfs_hops(start, people).collect()} == hops
     monkeypatch.setattr(graph, "FEW_ROWS", 0)
     assert {r.id: r.hop for r in graph.bfs_hops(start, people).collect()} == hops
+
+
+def test_purchases_of_a_customer_are_not_sorted_for_the_join(spark, shop, no_small_tables):
+    df = purchases.customer_purchases_join(spark, shop)
+    assert "ShuffledHashJoin" in plan(df) and "Sort " not in plan(df)
+    assert sorted((r.id, r.trans_id) for r in df.collect()) == [(1, 1), (2, 2), (2, 2), (3, 3)]
