@@ -92,3 +92,9 @@ def test_purchases_of_a_customer_are_not_sorted_for_the_join(spark, shop, no_sma
     df = purchases.customer_purchases_join(spark, shop)
     assert "ShuffledHashJoin" in plan(df) and "Sort " not in plan(df)
     assert sorted((r.id, r.trans_id) for r in df.collect()) == [(1, 1), (2, 2), (2, 2), (3, 3)]
+
+
+def test_mixed_features_do_not_gather_a_category_in_one_task(spark, sales, no_small_tables):
+    df = churn.assemble_mixed_features(spark, sales)
+    assert "SortMergeJoin" not in plan(df) and "Exchange hashpartitioning" not in plan(df)
+    assert sorted((r.row_id, r.features[:2]) for r in df.collect()) == [(1, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0])]
