@@ -98,3 +98,9 @@ def test_mixed_features_do_not_gather_a_category_in_one_task(spark, sales, no_sm
     df = churn.assemble_mixed_features(spark, sales)
     assert "SortMergeJoin" not in plan(df) and "Exchange hashpartitioning" not in plan(df)
     assert sorted((r.row_id, r.features[:2]) for r in df.collect()) == [(1, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0])]
+
+
+def test_one_hot_does_not_gather_a_category_in_one_task(spark, sales, no_small_tables):
+    df = churn.one_hot_categoricals(spark, sales)
+    assert "SortMergeJoin" not in plan(df) and "Exchange hashpartitioning" not in plan(df)
+    assert sorted((r.row_id, r.category_vec, r.gender_vec) for r in df.collect()) == [(1, [1.0], []), (2, [1.0], []), (3, [0.0], [])]
