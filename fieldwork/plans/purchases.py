@@ -170,8 +170,11 @@ def customer_purchases_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct purchases row once (nulls equal)."""
-    return _purchases(spark, data_dir).distinct()
+    """Each distinct purchases row once (nulls equal). Few rows are copies, so they are dealt out
+    before they are compared: a task then holds the rows of one shuffle partition, not all
+    those of a well compressed file block."""
+    rows = _purchases(spark, data_dir)
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *rows.columns).distinct()
 
 
 def purchases_validate_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

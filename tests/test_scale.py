@@ -104,3 +104,9 @@ def test_one_hot_does_not_gather_a_category_in_one_task(spark, sales, no_small_t
     df = churn.one_hot_categoricals(spark, sales)
     assert "SortMergeJoin" not in plan(df) and "Exchange hashpartitioning" not in plan(df)
     assert sorted((r.row_id, r.category_vec, r.gender_vec) for r in df.collect()) == [(1, [1.0], []), (2, [1.0], []), (3, [0.0], [])]
+
+
+def test_purchases_are_dealt_out_before_they_are_compared(spark, shop):
+    df = purchases.purchases_dedupe(spark, shop)
+    assert plan(df).rindex("Exchange") > plan(df).rindex("HashAggregate")  # the plan's first step stands last
+    assert sorted(r.trans_id for r in df.collect()) == [1, 2, 3, 4]
