@@ -1,9 +1,8 @@
 """Graph algorithms over contact relations, as iterated DataFrame joins.
 
-The contact graph is built on *points*, not people: a node is a distinct (x, y), edges join
-points within the radius, and a person with rows at several points links those points. This
-keeps the edge count linear in the number of points even when thousands of people share a
-venue, where a person-to-person edge list would be quadratic.
+Contacts are found between *points*, not people: of all people at a point, only the one with the
+smallest id is linked to neighbouring points, and the others to that one. This keeps the edge count
+linear even when thousands of people share a venue, where listing all contacts would be quadratic.
 
 Iterations cut their lineage with ``DataFrame.checkpoint()`` (the shared
 ``spark.checkpoint.dir``), so plans stay small and a lost executor only recomputes one
@@ -12,12 +11,30 @@ round.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.functions.geometry import grid_cell
 from fieldwork.operators.spatial import DEFAULT_RADIUS, located, near_point_pairs
 
 
+#: Side of the square, in radii, whose contacts are joined up in one task, and the most edges a task holds for it.
+NEIGHBOURHOOD, EDGES_AT_ONCE = 128, 1_000_000
+
+#: Up to so many ids or points are sent to every task rather than shuffled together with a large table.
+FEW_ROWS = 1_000_000
+
+
+def _computed(rows: DataFrame) -> DataFrame:
+    """``rows``, computed once; joins broadcast them if they are few."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def point_node(x, y) -> Column:
     """A bijective, order-preserving 64-bit id for an (INT x, INT y) point:
     x * 2^32 + (y + 2^31)."""
@@ -33,17 +50,53 @@ def id_points(people: DataFrame, id_col: str = "id") -> DataFrame:
 
 
 def point_edges(people: DataFrame, radius: float = DEFAULT_RADIUS, id_col: str = "id") -> DataFrame:
-    """Undirected edges (src < dst) of the point contact graph: points within ``radius``,
-    plus a star linking all points of a person who appears at several points."""
-    pts = located(people).select("x", "y").distinct()
-    near = (near_point_pairs(pts, pts, radius)
-            .select(point_node("cx", "cy").alias("src"), point_node("px", "py").alias("dst"))
-            .where(F.col("src") < F.col("dst")))
-    ip = id_points(people, id_col)
-    hub = ip.groupBy("id").agg(F.min("node").alias("hub"))
-    same_person = (ip.join(hub, "id").where(F.col("node") != F.col("hub"))
-                   .select(F.col("hub").alias("src"), F.col("node").alias("dst")))
-    return near.unionByName(same_person).distinct()
+    """Edges (src < dst) between ids that link the same people as all contacts would: everyone at a
+    point is linked to the smallest id there, and the smallest ids of points within ``radius`` to each
+    other. Rows without an id link nobody. Edges of one neighbourhood lie in one partition."""
+    rows = located(people).select(F.col(id_col).alias("id"), "x", "y")
+    points = rows.groupBy("x", "y").agg(F.min("id").alias("first"), F.max("id").alias("last")).checkpoint()
+    shared = _computed(points.where(F.col("first") < F.col("last")).drop("last"))
+    same_point = (rows.join(shared, ["x", "y"]).where(F.col("first") < F.col("id"))
+                  .select(F.col("first").alias("src"), F.col("id").alias("dst")))
+    near = (near_point_pairs(points.select("x", "y", F.col("first").alias("src")),
+                             points.select("x", "y", F.col("first").alias("dst")), radius)
+            .where(F.col("src") < F.col("dst"))
+            .repartition(grid_cell("cx", NEIGHBOURHOOD * radius), grid_cell("cy", NEIGHBOURHOOD * radius)))
+    return near.select("src", "dst").unionByName(same_point)
+
+
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes as ``edges`` do, without a shuffle: what is connected within a
+    partition becomes a star around its smallest node."""
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= EDGES_AT_ONCE:
+                yield star(pa.Table.from_batches(held))
+                held, n = [], 0
+        if n:
+            yield star(pa.Table.from_batches(held))
+
+    def star(part: pa.Table) -> pa.RecordBatch:
+        ends = np.concatenate([part.column(c).to_numpy() for c in ("src", "dst")])
+        nodes, places = np.unique(ends, return_inverse=True)
+        a, b = places.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while len(a):
+            low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+            apart = low < high
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, high[apart], low[apart])
+            while (root[root] != root).any():
+                root = root[root]
+        leaf = np.flatnonzero(root != np.arange(len(nodes)))
+        kind = part.schema.field("src").type
+        return pa.RecordBatch.from_arrays([pa.array(nodes[root[leaf]], kind), pa.array(nodes[leaf], kind)], ["src", "dst"])
+
+    kind = edges.schema["src"].dataType.simpleString()
+    return edges.mapInArrow(stars, f"src {kind}, dst {kind}")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -67,15 +120,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(hub).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every component is a star around its smallest node: each destination has
-    exactly one source and no source is also a destination (edges have src < dst). Then
-    a further Large-Star/Small-Star round would change nothing."""
+def _tangled(edges: DataFrame) -> DataFrame:
+    """Nodes (n) at which stars touch: those with several sources, and sources that are also
+    destinations (edges have src < dst)."""
     ends = (edges.select(F.col("src").alias("n"), F.lit(1).alias("s"), F.lit(0).alias("d"))
             .unionByName(edges.select(F.col("dst").alias("n"), F.lit(0).alias("s"), F.lit(1).alias("d"))))
-    bad = (ends.groupBy("n").agg(F.max("s").alias("s"), F.sum("d").alias("d"))
-           .where(((F.col("s") == 1) & (F.col("d") > 0)) | (F.col("d") > 1)))
-    return bad.limit(1).count() == 0
+    return (ends.groupBy("n").agg(F.max("s").alias("s"), F.sum("d").alias("d"))
+            .where(((F.col("s") == 1) & (F.col("d") > 0)) | (F.col("d") > 1)).select("n"))
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node. Then a further
+    Large-Star/Small-Star round would change nothing."""
+    return _tangled(edges).limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -97,33 +154,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def people_clusters(people: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """(id, cluster_id, cluster_size): every distinct id with the smallest id it is linked to by a
-    chain of contacts. Ids without coordinates form clusters of one."""
-    # located people, read once and shared by the edge list and the id-to-point map
-    placed = located(people).select("id", "x", "y").distinct().checkpoint()
-    ip = id_points(placed)
-    comp = connected_components(point_edges(placed, radius))
-    # points without any edge are their own component
-    node_comp = (ip.select("node").distinct().join(comp, "node", "left")
-                 .select("node", F.coalesce("component", "node").alias("component"))
-                 .checkpoint())  # so that adaptive execution can split a crowded point
-    id_comp = (ip.join(node_comp, "node").groupBy("id").agg(F.min("component").alias("component"))
-               .checkpoint())  # read by both branches below
-    clusters = id_comp.groupBy("component").agg(F.min("id").alias("cluster_id"),
-                                                  F.count(F.lit(1)).alias("cluster_size")).checkpoint()
-    located_ids = id_comp.join(clusters, "component").select("id", "cluster_id", "cluster_size")
-    alone = (people.select("id").distinct().join(located_ids, "id", "left_anti")
-             .select("id", F.col("id").alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size")))
-    return located_ids.unionByName(alone)
-
-
-#: Up to so many ids or points are sent to every task rather than shuffled together with a large table.
-FEW_ROWS = 1_000_000
-
-
-def _computed(rows: DataFrame) -> DataFrame:
-    """``rows``, computed once; joins broadcast them if they are few."""
-    rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+    chain of contacts. Ids without coordinates form clusters of one.
+
+    Most clusters are complete once each neighbourhood has been joined up by itself. Only those that
+    reach further go through the rounds of :func:`connected_components`."""
+    links = _local_stars(point_edges(people, radius)).checkpoint()
+    tangled = _computed(_tangled(links))
+    reaching = _computed(links.join(tangled.withColumnRenamed("n", "dst"), "dst", "left_semi").select("src")
+                         .unionAll(tangled.select(F.col("n").alias("src"))).distinct())
+    joined = connected_components(links.join(reaching, "src", "left_semi"))
+    members = (links.join(reaching, "src", "left_anti").select(F.col("dst").alias("id"), F.col("src").alias("cluster_id"))
+               .unionAll(joined.where("node > component").select("node", "component"))
+               .checkpoint())  # so that adaptive execution can split a large cluster
+    sizes = members.groupBy("cluster_id").agg((F.count(F.lit(1)) + 1).alias("cluster_size")).checkpoint()
+    linked = (members.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+              .unionAll(sizes.select("cluster_id", "cluster_id", "cluster_size")))
+    return (people.select("id").distinct().join(linked, "id", "left")
+            .select("id", F.coalesce("cluster_id", "id").alias("cluster_id"),
+                    F.coalesce("cluster_size", F.lit(1).cast("bigint")).alias("cluster_size")))
 
 
 def bfs_hops(start_ids: DataFrame, people: DataFrame, radius: float = DEFAULT_RADIUS,

@@ -54,7 +54,7 @@ def neighbour_offsets() -> Column:
 def near_point_pairs(centers: DataFrame, targets: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """All (cx, cy, px, py) with centre point (cx, cy) and target point (px, py) at squared
     distance <= radius^2. Both inputs have columns x, y and should hold distinct points;
-    extra target columns are carried along."""
+    extra columns of both, with different names, are carried along."""
     r = _check_radius(radius)
     width = 4 * r
 
@@ -62,7 +62,7 @@ def near_point_pairs(centers: DataFrame, targets: DataFrame, radius: float = DEF
         v = F.col(coord).cast("double")
         return F.explode(F.sequence(grid_cell(v - r, width), grid_cell(v + r, width)))
 
-    c = (centers.select(F.col("x").alias("cx"), F.col("y").alias("cy"))
+    c = (centers.withColumnsRenamed({"x": "cx", "y": "cy"})
          .withColumn("gx", touched("cx")).withColumn("gy", touched("cy")))
     extra = [c_ for c_ in targets.columns if c_ not in ("x", "y")]
     t = targets.select(F.col("x").alias("px"), F.col("y").alias("py"), *extra,

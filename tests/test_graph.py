@@ -1,6 +1,7 @@
 """Connected components and hop distances against a Python union-find and BFS."""
 
 import collections
+import random
 
 from fieldwork.operators import graph, spatial
 from fieldwork.plans import proximity
@@ -44,6 +45,25 @@ def test_chain_components_and_hops(spark):
     assert hops == {1: 1, 2: 2, 3: 3, 4: 4, 7: 5, 8: 6}
 
 
+def test_clusters_within_a_neighbourhood_need_no_rounds(spark, monkeypatch):
+    rounds, components = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda edges: rounds.append(edges.count()) or components(edges))
+    rows = [(9 - i, 5 * i, 0) for i in range(8)] + [(20, 100, 100), (21, 103, 100), (30, None, 1)]
+    got = graph.people_clusters(spark.createDataFrame(rows, "id BIGINT, x INT, y INT"))
+    assert {r.id: (r.cluster_id, r.cluster_size) for r in got.collect()} == python_components(rows)
+    assert rounds == [0]
+
+
+def test_clusters_across_neighbourhoods(spark, monkeypatch):
+    monkeypatch.setattr(graph, "NEIGHBOURHOOD", 1)
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", 1)
+    monkeypatch.setattr(graph, "FEW_ROWS", 0)
+    rng = random.Random(3)
+    rows = [(rng.randrange(150), rng.randrange(-90, 90), rng.randrange(-90, 90)) for _ in range(160)] + [(i, 7, 7) for i in range(140, 160)]
+    got = graph.people_clusters(spark.createDataFrame(rows, "id BIGINT, x INT, y INT"))
+    assert {r.id: (r.cluster_id, r.cluster_size) for r in got.collect()} == python_components(rows)
+
+
 def test_contact_clusters_at_scale(spark, data_root):
     d = f"{data_root}/sf0.001"
     rows = [tuple(r) for r in read_table(spark, d, "persons").select("id", "x", "y").collect()]
