@@ -17,7 +17,7 @@ from fieldwork.operators import features as fx
 from fieldwork.operators import models
 from fieldwork.operators.graph import people_clusters
 from fieldwork.operators.prefix import running_aggregate
-from fieldwork.operators.spatial import DEFAULT_RADIUS, located, near_any, neighbour_offsets
+from fieldwork.operators.spatial import DEFAULT_RADIUS, distinct_points, located, near_point_pairs, neighbour_offsets
 from fieldwork.functions.geometry import grid_cell, squared_distance
 from fieldwork.sources import versions
 from fieldwork.sources.schemas import ACTIVATIONS, ECOMMERCE, POSITION_UPDATES, PURCHASES, TEXT_LINES
@@ -117,14 +117,19 @@ def _moved(people: DataFrame, news: DataFrame) -> DataFrame:
 
 def _regrouped(people: DataFrame, radius: float) -> DataFrame:
     """``people`` with new clusters for all whom a move may have joined or parted: the clusters
-    that the moved people were in, and those of everyone near their new positions."""
-    placed = lambda rows: rows.select("id", F.explode_outer("points").alias("p")).select("id", "p.x", "p.y")
+    that the moved people were in, and those of everyone near their new positions. Only their
+    members are looked up by id; the others keep their rows."""
+    placed = lambda rows: rows.select("id", "cluster_id", F.explode_outer("points").alias("p")).select("id", "cluster_id", "p.x", "p.y")
     moved = people.where("moved")
-    near = near_any(placed(people), placed(moved), radius).unionAll(moved.select("id"))
-    touched = people.join(near, "id", "left_semi").select("cluster_id").distinct()
-    members = people.join(touched, "cluster_id", "left_semi").checkpoint()
+    # those at one point who did not move are in one cluster
+    spots = located(placed(people.where("not moved"))).groupBy("x", "y").agg(F.min("cluster_id").alias("cluster_id"))
+    touched = (near_point_pairs(distinct_points(placed(moved)), spots, radius).select("cluster_id")
+               .unionAll(moved.select("cluster_id")).distinct().withColumn("touched", F.lit(True)))
+    people = people.join(touched, "cluster_id", "left").checkpoint()
+    members = people.where("touched")
     fresh = people_clusters(placed(members), radius).select("id", F.col("cluster_id").alias("fresh"))
-    return people.join(fresh, "id", "left").withColumn("cluster_id", F.coalesce("fresh", "cluster_id")).drop("fresh")
+    return (people.where("touched is null").drop("touched")
+            .unionByName(members.join(fresh, "id").withColumn("cluster_id", F.col("fresh")).drop("fresh", "touched")))
 
 
 def contact_clusters_stream(spark: SparkSession, updates: str, activations: str, persons: DataFrame, out: str,

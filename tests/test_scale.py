@@ -110,3 +110,11 @@ def test_purchases_are_dealt_out_before_they_are_compared(spark, shop):
     df = purchases.purchases_dedupe(spark, shop)
     assert plan(df).rindex("Exchange") > plan(df).rindex("HashAggregate")  # the plan's first step stands last
     assert sorted(r.trans_id for r in df.collect()) == [1, 2, 3, 4]
+
+
+def test_people_whom_no_move_touches_are_not_looked_up_by_id(spark, no_small_tables):
+    rows = [(1, [(0, 0)], 1, True), (2, [(3, 0)], 2, False), (3, [(50, 0)], 1, False), (4, [(90, 0)], 4, False), (5, [], 5, False)]
+    people = spark.createDataFrame(rows, "id BIGINT, points ARRAY<STRUCT<x: INT, y: INT>>, cluster_id BIGINT, moved BOOLEAN")
+    df = jobs._regrouped(people, 6)
+    assert plan(df).index("Union") < plan(df).index("Join")  # the rows kept as they are come past the join
+    assert sorted((r.id, r.cluster_id) for r in df.collect()) == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5)]
